@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-OUTPUT_CONF = "sumario.output.dir"
+OUTPUT_CONF = "spark.sumario.output.dir"
 
 # Settings every session of the library should run with.  Adaptive execution
 # re-plans joins and coalesces shuffle partitions from runtime statistics and
