@@ -92,10 +92,20 @@ def expand(sql_text: str, /, **params) -> str:
                   lambda m: _COLUMN_MACROS[m.group(1)](m.group(2)), text)
 
 
+# Reports that compute the same rows as another report: a stream or an
+# incremental run must end where the batch report is.
+SAME_AS = {
+    "streaming_daily_filings": "daily_activity",
+    "streaming_dedup_hist": "hist_upsert",
+    "incremental_filings_report": "filings_report",
+}
+
+
 def reference_sql(name: str, **params) -> str:
     """The reference SQL of report ``name`` with parameters filled in."""
-    return expand((_HERE / f"{name}.sql").read_text(encoding="utf-8"), **params).strip()
+    file = SAME_AS.get(name, name)
+    return expand((_HERE / f"{file}.sql").read_text(encoding="utf-8"), **params).strip()
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted([p.stem for p in _HERE.glob("*.sql")] + list(SAME_AS))

@@ -1,15 +1,15 @@
-"""Jobs for snapshot databases, version labels and label harmonization."""
+"""Jobs for the database list, snapshot databases and version labels."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import filings, labels, snapshots
+from ..operators import snapshots
 from ..operators.common import real_databases
 from ..functions.scope import in_audit, in_report, snapshot_family
 from ..session import run_dir
-from ..sources.tables import LOOKUPS, Fleet
+from ..sources.tables import Fleet
 from . import defaults
 
 
@@ -68,20 +68,3 @@ def propagate_version_job(spark: SparkSession, source_dir: str) -> DataFrame:
         (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("db").parquet(table))
     return spark.read.parquet(table).select("db", "row_id", "modulo", "vers")
-
-
-def label_variants_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = Fleet(spark, source_dir)
-    return labels.label_variants({t: f.small(t) for t in LOOKUPS})
-
-
-def unit_label_groups_job(spark: SparkSession, source_dir: str,
-                          max_distance: int = defaults.LABEL_MAX_DISTANCE) -> DataFrame:
-    f = Fleet(spark, source_dir)
-    return labels.unit_label_groups({t: f.small(t) for t in LOOKUPS}, max_distance)
-
-
-def param_unit_match_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = Fleet(spark, source_dir)
-    accepted = filings.accepted_parameters(f.small("unit_params"), f.small("db_catalog"))
-    return labels.param_unit_match(accepted, f.small("juzg"))
