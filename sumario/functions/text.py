@@ -9,14 +9,21 @@ distinct labels of a lookup, never per fact row.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# The UDF below is shipped to the Python workers by value, so they need not
+# be able to import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def normal_label(text: str | None) -> str | None:
     if text is None:
         return None

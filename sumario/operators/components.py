@@ -2,19 +2,23 @@
 
 Min-label propagation: every vertex starts with its own id as label and
 repeatedly takes the least label among itself and its neighbours.  Each round
-is one join and one aggregation; the labels are checkpointed to the shared
-checkpoint folder every round, so lineage stays short and a lost executor
-only costs the current round.  The number of rounds is the graph's diameter.
+is one join and one aggregation.  Labels are kept in memory between rounds
+and checkpointed to the shared checkpoint folder every few rounds, so lineage
+stays short and a lost executor costs at most those rounds.  The number of
+rounds is the graph's diameter.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+CHECKPOINT_EVERY = 4
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 1000) -> DataFrame:
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000,
+                         checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
     """``vertices(id)`` and ``edges(src, dst)`` -> ``(id, component)`` where
     ``component`` is the least id of the vertex's component.  Edges are taken
     as undirected; ids may be of any orderable type."""
@@ -22,14 +26,22 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct().checkpoint())
     labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         offers = (both.join(labels, both["src"] == labels["id"])
                   .select(both["dst"].alias("id"), labels["component"]))
-        updated = (labels.unionByName(offers).groupBy("id")
-                   .agg(F.min("component").alias("component")).checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), "id")
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+        # Only a smaller offer changes a label; vertices with none keep theirs.
+        better = (offers.join(labels.withColumnRenamed("component", "_own"), "id")
+                  .where(F.col("component") < F.col("_own"))
+                  .groupBy("id").agg(F.min("component").alias("_new")))
+        if round_no % checkpoint_every == 0:
+            better = better.checkpoint()
+        else:
+            better = better.persist(StorageLevel.MEMORY_AND_DISK)
+        if better.isEmpty():
+            better.unpersist()
             return labels
+        updated = (labels.join(better, "id", "left")
+                   .select("id", F.coalesce("_new", "component").alias("component")))
+        labels = updated.checkpoint() if round_no % checkpoint_every == 0 else \
+            updated.persist(StorageLevel.MEMORY_AND_DISK)
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -95,7 +95,10 @@ def candidate_pairs(nodes: DataFrame, max_distance: int) -> DataFrame:
 
 def unit_label_groups(lookups: dict[str, DataFrame], max_distance: int = 2) -> DataFrame:
     """Connected components of normal forms linked by small edit distances."""
-    nodes = with_normal_form(lookup_labels(lookups)).select("lookup", "normal").distinct()
+    # Materialized once: the normal forms come from a Python UDF and feed
+    # both the pair search and every round of the component search.
+    nodes = (with_normal_form(lookup_labels(lookups)).select("lookup", "normal")
+             .distinct().checkpoint())
     pairs = candidate_pairs(nodes, max_distance)
     edges = pairs.where(F.levenshtein("a", "b") <= max_distance)
     components = connected_components(

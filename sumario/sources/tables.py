@@ -101,12 +101,24 @@ class Fleet:
         return catalog.where(~F.coalesce(F.col("is_template"), F.lit(True))).select("db")
 
 
+_ROW_COUNTS: dict[tuple, int] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count is an action on the small side only.  Above the bound the frame
-    is returned as it is and the planner falls back to a shuffle join.
+    The count is an action on the small side only (for Parquet it reads only
+    file footers).  It is remembered per set of input files, so jobs over the
+    same files count once.  Above the bound the frame is returned as it is and
+    the planner falls back to a shuffle join.
     """
-    if df.count() <= max_rows:
+    files = tuple(sorted(df.inputFiles()))
+    key = (files, df.schema.simpleString()) if files else None
+    rows = _ROW_COUNTS.get(key) if key else None
+    if rows is None:
+        rows = df.count()
+        if key:
+            _ROW_COUNTS[key] = rows
+    if rows <= max_rows:
         return F.broadcast(df)
     return df
