@@ -146,3 +146,21 @@ def hearings_per_case(audiencias: DataFrame) -> DataFrame:
     per_case = (audiencias.groupBy("db", "causid")
                 .agg(F.countDistinct("audiid").alias("hearings")))
     return per_case.groupBy("db", "hearings").agg(F.count(F.lit(1)).alias("cases"))
+
+
+def hearings_by_type(audiencias: DataFrame) -> DataFrame:
+    """Distinct hearings per database and harmonized hearing type.
+
+    Type labels differ in case and spacing; the normal form is computed once
+    per distinct label and joined back, so no Python runs per hearing row.
+    A NULL type forms its own group.
+    """
+    from ..functions.text import normal_form
+
+    types = (audiencias.select("tipo").where(F.col("tipo").isNotNull()).distinct()
+             .withColumn("tipo_normal", normal_form("tipo")))
+    labelled = audiencias.join(F.broadcast(types), "tipo", "left")
+    return (labelled.groupBy("db", "tipo_normal")
+            .agg(F.sort_array(F.collect_set("tipo")).alias("labels"),
+                 F.countDistinct("audiid").alias("hearings"),
+                 F.count(F.lit(1)).alias("rows")))

@@ -62,3 +62,26 @@ def frequent_cases_approx(hist: DataFrame, share: float = 0.01) -> DataFrame:
     return (per_case.join(per_db, "db")
             .where(F.col("rows_approx") >= F.col("_n") * F.lit(share))
             .select("db", "causid", "rows_approx"))
+
+
+def fleet_cases_by_unit_approx(hist: DataFrame, juzg: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Distinct cases per harmonized unit name across all databases.
+
+    One sketch per (db, normal form) is built from ``db:causid`` (case ids
+    are local to a database), then sketches of the same name are unioned.
+    The normal form is computed on the lookup rows only.
+    """
+    from ..functions.text import normal_form
+
+    units = (juzg.where(F.col("dscr").isNotNull())
+             .select("db", "juzgid", normal_form("dscr").alias("normal")))
+    case_key = F.concat_ws(":", F.col("db"), F.col("causid").cast("string"))
+    sketches = (hist.select("db", "juzgid", "causid").join(F.broadcast(units), ["db", "juzgid"])
+                .groupBy("db", "normal")
+                .agg(F.hll_sketch_agg(case_key, lg_k).alias("sketch"),
+                     F.count(F.lit(1)).alias("rows")))
+    return (sketches.groupBy("normal")
+            .agg(F.count(F.lit(1)).alias("databases"),
+                 F.sum("rows").cast("long").alias("rows"),
+                 F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")
+                 .alias("cases_approx")))

@@ -99,3 +99,12 @@ def filing_lag_quantiles_approx_job(spark: SparkSession, source_dir: str) -> Dat
 
 def frequent_cases_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.frequent_cases_approx(Fleet(spark, source_dir).hist)
+
+
+def fleet_cases_by_unit_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = Fleet(spark, source_dir)
+    return sketches.fleet_cases_by_unit_approx(f.hist, f.small("juzg"))
+
+
+def hearings_by_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.hearings_by_type(Fleet(spark, source_dir).audiencias)
