@@ -92,31 +92,58 @@ def dedup_hist(spark: SparkSession, folder: str, root: str) -> DataFrame:
 # ---------------------------------------------------------------- hearing windows
 
 WINDOW_SCHEMA = T.StructType([
-    T.StructField("db", T.StringType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()), T.StructField("hearings", T.LongType())])
+    T.StructField("db", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("window_end", T.TimestampNTZType()), T.StructField("hearings", T.LongType())])
+KEY_SCHEMA = T.StructType([T.StructField("db", T.StringType()),
+                           T.StructField("audiid", T.LongType()),
+                           T.StructField("t", T.TimestampNTZType())])
+CLOCK_SCHEMA = T.StructType([T.StructField("t", T.TimestampNTZType())])
 
 
-def hearing_windows(spark: SparkSession, folder: str, root: str, lateness: str = "2 hours",
+def hearing_windows(spark: SparkSession, folder: str, root: str, lateness_minutes: int = 120,
                     width: str = "1 hour", max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct hearings per database and event-time window.
 
-    Wall-clock times are read as UTC timestamps (the session time zone), which
-    keeps their values; the watermark lets Spark drop window state and rows
-    that arrive later than ``lateness`` behind the latest time seen.
+    A hearing is dropped when its time is more than ``lateness_minutes``
+    behind the latest hearing time of the earlier micro-batches (the stream's
+    clock).  Spark's watermark only guarantees to keep rows within the
+    allowance, not to drop the later ones, so the rule is applied explicitly:
+    each batch reads the clock and the hearing keys still inside the
+    allowance from logs partitioned by batch id, counts only new hearings and
+    logs its own keys, counts and clock.  Replaying a batch rewrites the same
+    partitions from the same earlier ones.
     """
     rows = (stream_table(spark, folder, "audiencias", max_files_per_trigger)
             .where(F.col("created_at").isNotNull())
-            .select("db", "audiid", F.col("created_at").cast("timestamp").alias("t"))
-            .withWatermark("t", lateness)
-            .dropDuplicatesWithinWatermark(["db", "audiid"]))
-    counts = (rows.groupBy("db", F.window("t", width).alias("w"))
-              .agg(F.count(F.lit(1)).alias("hearings"))
-              .select("db", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "hearings"))
-    log = f"{root}/log"
-    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_log_writer(log)),
-                  f"{root}/checkpoint")
-    return latest_by_key(read_batch_log(spark, log, WINDOW_SCHEMA), ["db", "window_start"])
+            .select("db", "audiid", F.col("created_at").alias("t")))
+    keys_log, counts_log, clock_log = f"{root}/keys", f"{root}/counts", f"{root}/clock"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        clock = (read_batch_log(s, clock_log, CLOCK_SCHEMA).where(F.col("batch_id") < batch_id)
+                 .agg(F.max("t")).first()[0])
+        kept = batch
+        seen = read_batch_log(s, keys_log, KEY_SCHEMA).where(F.col("batch_id") < batch_id)
+        if clock is not None:
+            cutoff = F.lit(clock) - F.expr(f"INTERVAL {int(lateness_minutes)} MINUTES")
+            kept = kept.where(F.col("t") >= cutoff)
+            seen = seen.where(F.col("t") >= cutoff)
+        new = (kept.dropDuplicates(["db", "audiid"])
+               .join(seen.select("db", "audiid"), ["db", "audiid"], "left_anti")).persist()
+        new.write.mode("overwrite").parquet(f"{keys_log}/batch_id={batch_id}")
+        (new.groupBy("db", F.window("t", width).alias("w"))
+            .agg(F.count(F.lit(1)).alias("hearings"))
+            .select("db", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "hearings")
+            .write.mode("overwrite").parquet(f"{counts_log}/batch_id={batch_id}"))
+        batch.agg(F.max("t").alias("t")).write.mode("overwrite").parquet(
+            f"{clock_log}/batch_id={batch_id}")
+        new.unpersist()
+
+    run_available(rows.writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
+    counts = read_batch_log(spark, counts_log, WINDOW_SCHEMA)
+    return (counts.groupBy("db", "window_start", "window_end")
+            .agg(F.sum("hearings").cast("long").alias("hearings")))
 
 
 # ---------------------------------------------------------------- stale alerts
