@@ -32,3 +32,14 @@ def for_databases(df: DataFrame, dbs: list, column: str = "db") -> DataFrame:
     """Keep rows of the listed databases; the IN list reaches the Parquet scan
     and prunes ``db`` partitions of a partitioned lake table."""
     return df.where(F.col(column).isin(list(dbs)))
+
+
+def rebalanced_for_write(df: DataFrame, *columns: str) -> DataFrame:
+    """Group rows of the same output partition into few write tasks.
+
+    A partitioned write otherwise opens one file per task and partition value,
+    which on thousands of tasks is a flood of small files.  The rebalance hint
+    shuffles on ``columns``; adaptive execution then splits a partition value
+    that holds many rows (a hot database) into tasks of the advisory size and
+    merges small ones, so no task gets a whole hot value."""
+    return df.hint("rebalance", *columns)

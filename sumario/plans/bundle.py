@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import filings as op
+from ..operators.common import rebalanced_for_write
 from ..session import run_dir
 from ..sources.csv_files import SEPARATOR, UTF8, csv_ready, write_csv
 from ..sources.tables import Fleet
@@ -43,7 +44,8 @@ def deliver_filings_report(fleet: Fleet, out_dir: str) -> tuple[DataFrame, DataF
 
     members = report.select(F.col("db").alias("member_db"), F.col("unidad").alias("member_unit"),
                             "*")
-    (csv_ready(members).write.partitionBy("member_db", "member_unit")
+    (rebalanced_for_write(csv_ready(members), "member_db", "member_unit").write
+     .partitionBy("member_db", "member_unit")
      .options(sep=SEPARATOR, header="true", quote='"', escape='"', encoding=UTF8,
               ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
      .csv(f"{out_dir}/members"))

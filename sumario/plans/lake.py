@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.dates import text_to_date
-from ..operators.common import names
+from ..operators.common import for_databases, names, rebalanced_for_write
 from ..session import job_dir, new_run_id, run_dir
 from ..sources.tables import FLEET_TABLES, SCHEMAS, Fleet
 
@@ -67,7 +67,7 @@ def load_fleet_snapshot(fleet: Fleet, lake_root: str,
         if not pending:
             continue
         target = f"{lake_root}/{table}"
-        rows = fleet.table(table).where(F.col("db").isin(pending))
+        rows = rebalanced_for_write(fleet.table(table).where(F.col("db").isin(pending)), "db")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
          .partitionBy("db").parquet(target))
@@ -89,35 +89,28 @@ def load_fleet_snapshot(fleet: Fleet, lake_root: str,
     return current.join(real, "db").select("db", "table_name", "row_count")
 
 
-HIST_BUCKETS = 16
-
-
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("histid"), F.lit(buckets)).cast("int"))
-
-
-def merge_hist(batch: DataFrame, table_path: str, buckets: int = HIST_BUCKETS) -> None:
+def merge_hist(batch: DataFrame, table_path: str) -> None:
     """Merge one batch of history rows into the table at ``table_path``.
 
-    The table is partitioned by ``db`` and a hash bucket of ``histid``, so the
-    anti-join reads only the partitions the batch touches (dynamic partition
-    pruning) and a busy database is spread over many partitions.
+    The table is partitioned by ``db``: the anti-join reads only the key
+    columns of the partitions the batch touches (the batch's databases reach
+    the scan as a partition filter), and the write groups each database's new
+    rows into few files, splitting a hot database over several tasks.
     """
     spark = batch.sparkSession
-    keyed = _bucketed(batch.dropDuplicates(["db", "histid"]), buckets)
-    schema = T.StructType(SCHEMAS["hist"].fields + [T.StructField("bucket", T.IntegerType())])
+    fresh = batch.dropDuplicates(["db", "histid"])
     if _exists(spark, table_path):
-        existing = spark.read.schema(schema).parquet(table_path)
-        keyed = keyed.join(existing.select("db", "bucket", "histid"),
-                           ["db", "bucket", "histid"], "left_anti")
-    (keyed.select(*schema.fieldNames()).write.mode("append")
+        dbs = names(batch)
+        existing = for_databases(spark.read.schema(SCHEMAS["hist"]).parquet(table_path), dbs)
+        fresh = fresh.join(existing.select("db", "histid"), ["db", "histid"], "left_anti")
+    (rebalanced_for_write(fresh, "db").write.mode("append")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy("db", "bucket").parquet(table_path))
+     .partitionBy("db").parquet(table_path))
 
 
 def read_hist_table(spark: SparkSession, table_path: str) -> DataFrame:
-    schema = T.StructType(SCHEMAS["hist"].fields + [T.StructField("bucket", T.IntegerType())])
-    return spark.read.schema(schema).parquet(table_path).select(*SCHEMAS["hist"].fieldNames())
+    return spark.read.schema(SCHEMAS["hist"]).parquet(table_path).select(
+        *SCHEMAS["hist"].fieldNames())
 
 
 def curate_hist(hist: DataFrame, juzg: DataFrame, ties: DataFrame, esta: DataFrame) -> DataFrame:
@@ -153,7 +146,7 @@ def hist_curated_job(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Fleet(spark, source_dir)
     curated = curate_hist(f.hist, f.small("juzg"), f.small("ties"), f.small("esta"))
     path = run_dir(spark, "hist_curated", source_dir) + "/hist_curated"
-    (curated.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    (rebalanced_for_write(curated, "db").write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("db").parquet(path))
     schema = curated.schema
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import snapshots
-from ..operators.common import real_databases
+from ..operators.common import real_databases, rebalanced_for_write
 from ..functions.scope import in_audit, in_report, snapshot_family
 from ..session import run_dir
 from ..sources.tables import Fleet
@@ -60,11 +60,11 @@ def propagate_version_job(spark: SparkSession, source_dir: str) -> DataFrame:
     outcomes.write.parquet(root + "/outcomes")
     written = spark.read.parquet(root + "/outcomes")
     table = root + "/adju"
-    f.adju.write.partitionBy("db").parquet(table)
+    rebalanced_for_write(f.adju, "db").write.partitionBy("db").parquet(table)
     applied = written.where(F.col("status") == "applied")
     targets = [r.target for r in applied.select("target").collect()]
     if targets:
         changed = snapshots.propagate_version(f.adju.where(F.col("db").isin(targets)), written)
-        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rebalanced_for_write(changed, "db").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("db").parquet(table))
     return spark.read.parquet(table).select("db", "row_id", "modulo", "vers")
