@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators import filings as op
 from ..operators.common import rebalanced_for_write
@@ -52,34 +51,32 @@ def deliver_filings_report(fleet: Fleet, out_dir: str) -> tuple[DataFrame, DataF
 
     counts = report.groupBy("db", "unidad").agg(F.count(F.lit(1)).alias("row_count"))
     per_member = (accepted.select("db", "unidad").join(counts, ["db", "unidad"], "left")
-                  .select(F.concat_ws("/", "db", "unidad").alias("name"),
-                          F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
-                          "db", "unidad"))
-    empty = per_member.where(F.col("row_count") == 0).select("db", "unidad").collect()
-    for member in empty:
-        header_only = spark.createDataFrame([], report.schema)
-        path = (f"{out_dir}/members/member_db={_partition_value(member.db)}"
-                f"/member_unit={_partition_value(member.unidad)}")
-        write_csv(header_only.coalesce(1), path)
-    totals = spark.createDataFrame(
-        [("merged", report.count()), ("metadata", accepted.count())],
-        T.StructType([T.StructField("name", T.StringType()),
-                      T.StructField("row_count", T.LongType())]))
+                  .select("db", "unidad", F.concat_ws("/", "db", "unidad").alias("name"),
+                          F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
+    _write_header_only_members(per_member.where(F.col("row_count") == 0), report.columns,
+                               f"{out_dir}/members")
+    # Accepted (db, unidad) pairs are unique, so the members' counts add up to
+    # the merged result and their number is the metadata's row count.
+    totals = per_member.agg(F.sum("row_count").alias("merged"), F.count(F.lit(1)).alias("metadata"))
+    totals = totals.select(F.inline(F.array(
+        F.struct(F.lit("merged").alias("name"), F.coalesce("merged", F.lit(0)).cast("long").alias("row_count")),
+        F.struct(F.lit("metadata").alias("name"), F.col("metadata").cast("long").alias("row_count")))))
     index = (per_member.select("name", "row_count").unionByName(totals)
              .select("name", F.substring("name", 1, LABEL_LENGTH).alias("label"), "row_count"))
     index.write.parquet(f"{out_dir}/index")
     return report, spark.read.parquet(f"{out_dir}/index")
 
 
-def _partition_value(value: str) -> str:
-    """Escape a value the way Spark names partition folders."""
-    out = []
-    for ch in value:
-        if ch in '"#%\'*/:=?\\\x7f{[]^' or ord(ch) < 32:
-            out.append(f"%{ord(ch):02X}")
-        else:
-            out.append(ch)
-    return "".join(out)
+def _write_header_only_members(empty: DataFrame, columns: list[str], members_dir: str) -> None:
+    """Give every member without rows its CSV file holding just the header, in
+    one job: each empty member contributes one line, the header text, written
+    unquoted into its own partition folder beside the other members."""
+    header = SEPARATOR.join(columns)
+    lines = empty.select(F.col("db").alias("member_db"), F.col("unidad").alias("member_unit"),
+                         F.lit(header).alias("line"))
+    (rebalanced_for_write(lines, "member_db", "member_unit").write.mode("append")
+     .partitionBy("member_db", "member_unit")
+     .options(header="false", quote="", encoding=UTF8).csv(members_dir))
 
 
 def filings_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
