@@ -4,21 +4,21 @@
 audiencias, adju) to the rows of one database, so a query written for one
 database runs unchanged over the fleet's lake.  A manifest lists named
 queries with the database each runs on; ``run_manifest`` validates every row,
-runs the valid ones one at a time, exports each result, merges all results by
+runs the valid ones (a few exports at a time), exports each result, merges all results by
 column name and indexes the run.  Only manifest rows (control data) reach the
 driver; result rows stay on the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.sqltext import as_subquery, is_single_query
 from ..operators.common import names, real_databases
 from ..session import run_dir
-from ..sources.csv_files import write_csv
+from ..sources.csv_files import write_counted_csvs, write_csv
 from ..sources.folders import merge_by_name
 from ..sources.paths import path_component
 from ..sources.tables import FLEET_TABLES, Fleet
@@ -71,26 +71,37 @@ def run_manifest(spark: SparkSession, tables: dict[str, DataFrame], manifest: Da
     rows) and ``index``.  Returns (index, merged).
     """
     checked = manifest_status(manifest, catalog).collect()
-    index_rows, frames = [], []
+    planned = []
     for row in checked:
-        status, count = row.status, None
+        status, result = row.status, None
         if status is None and not is_single_query(row.query):
             status = "not_a_query"
         if status is None:
             try:
                 bind_tables(tables, row.db)
                 result = spark.sql(as_subquery(row.query))
-                seen = Observation(f"rows_{len(index_rows)}")
-                write_csv(result.observe(seen, F.count(F.lit(1)).alias("n")),
-                          f"{out_dir}/results/{path_component(row.nombre)}")
-                count = int(seen.get["n"])
-                status = "ok"
-                frames.append(result.select(F.lit(row.nombre).alias("query_name"),
-                                            F.lit(row.db).alias("query_db"), "*"))
             except Exception as err:
                 if not _is_query_error(err):
                     raise
-                status, count = "failed", None
+                status = "failed"
+        planned.append((row, status, result))
+    runnable = [i for i, (_, _, result) in enumerate(planned) if result is not None]
+    outcomes = dict(zip(runnable, write_counted_csvs(
+        [(planned[i][2], f"{out_dir}/results/{path_component(planned[i][0].nombre)}")
+         for i in runnable])))
+    index_rows, frames = [], []
+    for i, (row, status, result) in enumerate(planned):
+        count = None
+        if result is not None:
+            outcome = outcomes[i]
+            if isinstance(outcome, Exception):
+                if not _is_query_error(outcome):
+                    raise outcome
+                status = "failed"
+            else:
+                status, count = "ok", outcome
+                frames.append(result.select(F.lit(row.nombre).alias("query_name"),
+                                            F.lit(row.db).alias("query_db"), "*"))
         index_rows.append((row.nombre, row.db, status, count))
     index = spark.createDataFrame(index_rows, INDEX_SCHEMA)
     index.write.parquet(f"{out_dir}/index")

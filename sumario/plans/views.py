@@ -8,13 +8,13 @@ limit of a spreadsheet tab) and its row count, counted while writing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.sqltext import as_subquery, is_single_query
 from ..session import run_dir
-from ..sources.csv_files import write_csv
+from ..sources.csv_files import write_counted_csvs
 from ..sources.paths import path_component
 from ..sources.tables import FLEET_TABLES, Fleet
 from .manifest import _is_query_error, bind_tables
@@ -35,20 +35,27 @@ def export_views(spark: SparkSession, tables: dict[str, DataFrame], view_catalog
     views = (view_catalog.where(~F.col("schemaname").isin(list(SYSTEM_SCHEMAS)))
              .select("schemaname", "viewname", "definition").collect())
     bind_tables(tables)
-    rows = []
-    for i, v in enumerate(views):
-        path = f"{out_dir}/views/{path_component(v.schemaname)}/{path_component(v.viewname)}"
-        count = None
+    paths, results = [], []
+    for v in views:
+        paths.append(f"{out_dir}/views/{path_component(v.schemaname)}/{path_component(v.viewname)}")
+        result = None
         if is_single_query(v.definition):
             try:
                 result = spark.sql(as_subquery(v.definition))
-                seen = Observation(f"view_{i}")
-                write_csv(result.observe(seen, F.count(F.lit(1)).alias("n")), path)
-                count = int(seen.get["n"])
             except Exception as err:
                 if not _is_query_error(err):
                     raise
-        rows.append((v.schemaname, v.viewname, path, count))
+        results.append(result)
+    runnable = [i for i, r in enumerate(results) if r is not None]
+    outcomes = dict(zip(runnable, write_counted_csvs([(results[i], paths[i]) for i in runnable])))
+    rows = []
+    for i, v in enumerate(views):
+        count = outcomes.get(i)
+        if isinstance(count, Exception):
+            if not _is_query_error(count):
+                raise count
+            count = None
+        rows.append((v.schemaname, v.viewname, paths[i], count))
     index = spark.createDataFrame(rows, INDEX_SCHEMA).select(
         "schemaname", "viewname",
         F.substring("viewname", 1, LABEL_LENGTH).alias("label"), "path", "row_count")
