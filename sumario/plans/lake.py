@@ -14,6 +14,7 @@ case history there without duplicates.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from ..session import job_dir, new_run_id, run_dir
 from ..sources.tables import FLEET_TABLES, SCHEMAS, Fleet
 
 MAX_RECORDS_PER_FILE = 5_000_000
+MAX_CONCURRENT_LOADS = 3
 LOG_SCHEMA = T.StructType([
     T.StructField("db", T.StringType()), T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()), T.StructField("run_id", T.StringType()),
@@ -56,16 +58,18 @@ def load_fleet_snapshot(fleet: Fleet, lake_root: str,
     """
     spark = fleet.spark
     log_path = f"{lake_root}/_load_log"
+    logged = f"{log_path}/*"
     real = fleet.real_databases
     all_dbs = names(real)
-    log = _read_or_none(spark, log_path, LOG_SCHEMA)
+    log = _read_or_none(spark, logged, LOG_SCHEMA)
     done = set() if log is None else {
         (r.db, r.table_name) for r in log.select("db", "table_name").distinct().collect()}
     run = new_run_id()
-    for table in tables:
+
+    def load(table: str) -> None:
         pending = [db for db in all_dbs if (db, table) not in done]
         if not pending:
-            continue
+            return
         target = f"{lake_root}/{table}"
         rows = rebalanced_for_write(fleet.table(table).where(F.col("db").isin(pending)), "db")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -80,8 +84,16 @@ def load_fleet_snapshot(fleet: Fleet, lake_root: str,
                            F.lit(run).alias("run_id"),
                            F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
                            .cast("timestamp").alias("loaded_at")))
-        entries.write.mode("append").parquet(log_path)
-    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
+        # One log folder per run and table: loads running side by side never
+        # append to the same folder.
+        entries.write.parquet(f"{log_path}/{run}-{table}")
+
+    # The tables are independent: load a few at once.
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_LOADS) as pool:
+        list(pool.map(load, tables))
+    log = _read_or_none(spark, logged, LOG_SCHEMA)
+    if log is None:
+        log = spark.createDataFrame([], LOG_SCHEMA)
     latest = Window.partitionBy("db", "table_name").orderBy(F.col("loaded_at").desc(),
                                                             F.col("run_id").desc())
     current = (log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
