@@ -159,7 +159,10 @@ def hearings_by_type(audiencias: DataFrame) -> DataFrame:
 
     types = (audiencias.select("tipo").where(F.col("tipo").isNotNull()).distinct()
              .withColumn("tipo_normal", normal_form("tipo")))
-    labelled = audiencias.join(F.broadcast(types), "tipo", "left")
+    # The distinct labels come from the hearings themselves, so their number
+    # is not known in advance: no broadcast hint; adaptive execution turns the
+    # join into a broadcast once the distinct labels turn out small.
+    labelled = audiencias.join(types, "tipo", "left")
     return (labelled.groupBy("db", "tipo_normal")
             .agg(F.sort_array(F.collect_set("tipo")).alias("labels"),
                  F.countDistinct("audiid").alias("hearings"),

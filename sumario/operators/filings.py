@@ -20,6 +20,7 @@ from ..functions.dates import (cutover_label, four_month_period, is_text_date,
                                text_to_date, year_text)
 from ..functions.scope import in_report
 from ..functions.text import normal_form
+from ..sources.tables import bounded_broadcast
 from .common import for_databases, names, real_databases, report_databases
 
 # Filing-type labels that count as incoming filings (ILIKE, anchored).
@@ -64,7 +65,7 @@ def parameter_reasons(params: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     known = real_databases(catalog).select(F.col("db").alias("_known"))
     key_copies = F.count(F.lit(1)).over(Window.partitionBy("db", "unidad"))
-    flagged = (params.join(F.broadcast(known), params["db"] == known["_known"], "left")
+    flagged = (params.join(bounded_broadcast(known), params["db"] == known["_known"], "left")
                      .withColumn("_copies", key_copies))
     reason = (F.when(F.col("db").isNull() | F.col("_known").isNull(), "unknown_db")
                .when(~in_report("db"), "excluded_db")
@@ -97,8 +98,8 @@ def requested_filings(hist: DataFrame, ties: DataFrame, esta: DataFrame,
     """
     units = (reported_units(juzg)
              .join(accepted.select("db", "unidad", "fecha_implementacion"), ["db", "unidad"]))
-    # Bounded by the lookup: one accepted row per (db, unidad) at most.
-    units = F.broadcast(units)
+    # At most one row per unit lookup row; broadcast once its size is checked.
+    units = bounded_broadcast(units)
     dbs = names(accepted)
     rows = for_databases(hist, dbs).where(F.col("febo") >= F.lit(FIRST_YEAR))
     joined = (rows.select("db", "juzgid", "tiesid", "estaid", "febo")
@@ -223,7 +224,7 @@ def units_without_params(hist, ties, juzg, catalog, accepted) -> DataFrame:
     rows = fleet_filings(hist, ties, juzg, catalog)
     totals = (rows.groupBy("db", "unidad")
                   .agg(F.count(F.lit(1)).alias("total"), F.max("febo").alias("last_febo")))
-    requested = F.broadcast(accepted.select("db", "unidad").distinct())
+    requested = bounded_broadcast(accepted.select("db", "unidad").distinct())
     return totals.join(requested, ["db", "unidad"], "left_anti")
 
 
@@ -238,7 +239,7 @@ def harmonized_unit_totals(hist, ties, juzg, catalog) -> DataFrame:
     dbs = names(report_databases(catalog))
     rows = for_databases(hist, dbs).where(F.col("febo") >= F.lit(FIRST_YEAR))
     joined = (rows.select("db", "juzgid", "tiesid", "febo")
-                  .join(F.broadcast(units), ["db", "juzgid"])
+                  .join(bounded_broadcast(units), ["db", "juzgid"])
                   .join(incoming_types(ties), ["db", "tiesid"]))
     return (joined.groupBy("normal", year_text("febo").alias("anio"))
                   .agg(F.countDistinct("db").alias("databases"),

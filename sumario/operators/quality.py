@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, is_text_date, is_weekend, text_to_date
-from ..sources.tables import FLEET_TABLES, LOOKUPS
+from ..sources.tables import FLEET_TABLES, LOOKUPS, bounded_broadcast
 from .common import real_databases
 
 DATE_COLUMNS = ("febo", "fepf", "fefi")
@@ -98,7 +98,7 @@ def unknown_databases(tables: dict[str, DataFrame], catalog: DataFrame) -> DataF
         tables[name].groupBy("db").agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("table_name"), "db", "rows")
         for name in FLEET_TABLES if name in tables])
-    known = F.broadcast(real_databases(catalog))
+    known = bounded_broadcast(real_databases(catalog))
     return counts.join(known, counts["db"].eqNullSafe(known["db"]), "left_anti")
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import bounded_broadcast
 from .activity import filing_lags
 
 HLL_LG_K = 16
@@ -76,7 +77,7 @@ def fleet_cases_by_unit_approx(hist: DataFrame, juzg: DataFrame, lg_k: int = HLL
     units = (juzg.where(F.col("dscr").isNotNull())
              .select("db", "juzgid", normal_form("dscr").alias("normal")))
     case_key = F.concat_ws(":", F.col("db"), F.col("causid").cast("string"))
-    sketches = (hist.select("db", "juzgid", "causid").join(F.broadcast(units), ["db", "juzgid"])
+    sketches = (hist.select("db", "juzgid", "causid").join(bounded_broadcast(units), ["db", "juzgid"])
                 .groupBy("db", "normal")
                 .agg(F.hll_sketch_agg(case_key, lg_k).alias("sketch"),
                      F.count(F.lit(1)).alias("rows")))

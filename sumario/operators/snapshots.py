@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scope import contains_text, snapshot_family
+from ..sources.tables import bounded_broadcast
 from .common import real_databases
 
 
@@ -113,7 +114,7 @@ def propagate_version(adju: DataFrame, outcomes: DataFrame) -> DataFrame:
     Targets are unique among applied requests, so the join never multiplies
     rows; other databases and columns pass through unchanged.
     """
-    applied = F.broadcast(outcomes.where(F.col("status") == "applied")
+    applied = bounded_broadcast(outcomes.where(F.col("status") == "applied")
                           .select(F.col("target").alias("db"), F.col("new_vers").alias("_new")))
     out = adju.join(applied, "db", "left")
     return out.select("db", "row_id", "modulo",

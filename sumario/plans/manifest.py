@@ -21,7 +21,7 @@ from ..session import run_dir
 from ..sources.csv_files import write_counted_csvs, write_csv
 from ..sources.folders import merge_by_name
 from ..sources.paths import path_component
-from ..sources.tables import FLEET_TABLES, Fleet
+from ..sources.tables import FLEET_TABLES, Fleet, bounded_broadcast
 from . import defaults
 
 INDEX_SCHEMA = T.StructType([
@@ -53,7 +53,7 @@ def manifest_status(manifest: DataFrame, catalog: DataFrame) -> DataFrame:
     from pyspark.sql import Window
     known = real_databases(catalog).select(F.col("db").alias("_known"))
     copies = F.count(F.lit(1)).over(Window.partitionBy("nombre"))
-    flagged = (manifest.join(F.broadcast(known), manifest["db"] == known["_known"], "left")
+    flagged = (manifest.join(bounded_broadcast(known), manifest["db"] == known["_known"], "left")
                .withColumn("_copies", copies))
     status = (F.when(F.col("query").isNull() | (F.trim(F.col("query")) == ""), "missing_query")
                .when(F.col("nombre").isNull() | (F.col("nombre") == ""), "missing_name")

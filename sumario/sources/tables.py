@@ -69,13 +69,13 @@ class Fleet:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str,
-                 broadcast_rows: int = 2_000_000):
+                 broadcast_rows: int | None = None):
         from ..session import ensure_checkpoint_dir
 
         ensure_checkpoint_dir(spark)
         self.spark = spark
         self.source_dir = source_dir
-        self.broadcast_rows = broadcast_rows
+        self.broadcast_rows = BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
         self._tables: dict[str, DataFrame] = {}
         self._small: dict[str, DataFrame] = {}
 
@@ -101,19 +101,21 @@ class Fleet:
         return catalog.where(~F.coalesce(F.col("is_template"), F.lit(True))).select("db")
 
 
+# Largest lookup or control table shipped whole to every executor.
+BROADCAST_ROWS = 2_000_000
 _ROW_COUNTS: dict[tuple, int] = {}
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count is an action on the small side only (for Parquet it reads only
-    file footers).  It is remembered per set of input files, so jobs over the
-    same files count once.  Above the bound the frame is returned as it is and
-    the planner falls back to a shuffle join.
+    The count is an action on the small side only (for a plain Parquet table
+    it reads only file footers).  It is remembered per input files and plan,
+    so jobs over the same files count once.  Above the bound the frame is
+    returned as it is and the planner falls back to a shuffle join.
     """
     files = tuple(sorted(df.inputFiles()))
-    key = (files, df.schema.simpleString()) if files else None
+    key = (files, df.semanticHash()) if files else None
     rows = _ROW_COUNTS.get(key) if key else None
     if rows is None:
         rows = df.count()
