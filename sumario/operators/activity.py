@@ -49,11 +49,13 @@ def activity_gaps(hist: DataFrame, min_weekdays: int = 5) -> DataFrame:
     window over them is bounded by the calendar, not by the row count.
     """
     days = _used_days(hist).select("db", "day").distinct()
-    bounds = days.groupBy("db").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    points = (days.where(~is_weekend("day"))
-              .unionByName(bounds.select("db", F.col("first").alias("day")))
-              .unionByName(bounds.select("db", F.col("last").alias("day")))
-              .distinct())
+    per_db = Window.partitionBy("db")
+    # The first and last active days join the active weekdays as run ends.
+    points = (days.withColumn("_first", F.min("day").over(per_db))
+              .withColumn("_last", F.max("day").over(per_db))
+              .where(~is_weekend("day") | (F.col("day") == F.col("_first"))
+                     | (F.col("day") == F.col("_last")))
+              .select("db", "day"))
     w = Window.partitionBy("db").orderBy("day")
     pairs = points.withColumn("_next", F.lead("day").over(w)).where(F.col("_next").isNotNull())
     length = weekdays_before(F.col("_next")) - weekdays_before(F.date_add("day", 1))

@@ -185,12 +185,15 @@ def filings_yearly_change(hist, ties, juzg, catalog) -> DataFrame:
     """Each unit's yearly filings next to the previous year's."""
     yearly = yearly_unit_totals(hist, ties, juzg, catalog)
     four_digits = F.col("anio").rlike("^[0-9]{4}$") & (F.length("anio") == 4)
-    keyed = yearly.withColumn(
-        "_prev_anio",
-        F.when(four_digits, F.lpad((F.col("anio").cast("int") - 1).cast("string"), 4, "0")))
-    previous = yearly.select("db", "unidad", F.col("anio").alias("_prev_anio"),
-                             F.col("total").alias("previous_total"))
-    out = keyed.join(previous, ["db", "unidad", "_prev_anio"], "left")
+    # Among a unit's four-digit years, text order is numeric order, so the
+    # preceding row is the previous year exactly when it is anio - 1.  One
+    # pass over the history instead of joining the totals with themselves.
+    w = Window.partitionBy("db", "unidad", "_years").orderBy("anio")
+    prev_anio = F.lpad((F.col("anio").cast("int") - 1).cast("string"), 4, "0")
+    out = (yearly.withColumn("_years", four_digits)
+           .withColumn("previous_total",
+                       F.when(F.col("_years") & (F.lag("anio").over(w) == prev_anio),
+                              F.lag("total").over(w))))
     return out.select("db", "unidad", "anio", "total", "previous_total",
                       (F.col("total") - F.col("previous_total")).alias("change"))
 
@@ -260,16 +263,20 @@ def monthly_series(hist, ties, juzg, catalog) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("y")))
 
 
-def _zero_filled_ols(series: DataFrame, keys: list[str], last: F.Column) -> DataFrame:
+def _zero_filled_ols(series: DataFrame, keys: list[str], last: F.Column,
+                     extra: dict[str, F.Column] | None = None) -> DataFrame:
     """Least-squares line through y over x = 0..last, missing x counting as 0.
 
     The zero-filled points never need to exist: the sums over x are closed
     forms in n = last + 1, and the sums involving y only see non-empty points.
+    ``extra`` adds further aggregates of the same pass, by output name.
     """
+    extra = extra or {}
     agg = series.groupBy(*keys).agg(
         F.sum("y").cast("double").alias("sy"),
         F.sum(F.col("x") * F.col("y")).cast("double").alias("sxy"),
-        F.max("x").alias("max_x"))
+        F.max("x").alias("max_x"),
+        *[col.alias(name) for name, col in extra.items()])
     n = (last + 1).cast("double")
     sx = n * (n - 1) / 2
     sxx = (n - 1) * n * (2 * n - 1) / 6
@@ -277,7 +284,7 @@ def _zero_filled_ols(series: DataFrame, keys: list[str], last: F.Column) -> Data
     slope = F.when(n > 1, (n * F.col("sxy") - sx * F.col("sy")) / den)
     intercept = F.when(n > 1, (F.col("sy") - slope * sx) / n).otherwise(F.col("sy"))
     return agg.select(*keys, n.cast("int").alias("n"), slope.alias("slope"),
-                      intercept.alias("intercept"))
+                      intercept.alias("intercept"), *extra)
 
 
 def filings_trend(hist, ties, juzg, catalog) -> DataFrame:
@@ -301,19 +308,17 @@ def filings_forecast(hist, ties, juzg, catalog) -> DataFrame:
     period = (F.year(day) - TREND_START_YEAR) * 3 + four_month_period("febo").cast("int") - 1
     series = (rows.groupBy("db", "unidad", period.alias("x"))
                   .agg(F.count(F.lit(1)).alias("y")))
-    db_last = series.groupBy("db").agg(F.max("x").alias("db_last"))
-    fit = _zero_filled_ols(series.join(db_last, "db"), ["db", "unidad", "db_last"],
-                           F.col("db_last"))
-    last_total = (series.join(db_last, "db").where(F.col("x") == F.col("db_last"))
-                        .select("db", "unidad", F.col("y").alias("last_total")))
-    seasonal = (series.join(db_last, "db")
-                      .where(((F.col("db_last") + 1 - F.col("x")) % 3 == 0))
-                      .groupBy("db", "unidad")
-                      .agg(F.avg("y").alias("seasonal_mean")))
+    # One pass over the history: the database's latest period comes from a
+    # window over its non-empty (unit, period) points, and the last total and
+    # seasonal mean are conditional aggregates of the same grouping as the fit.
+    series = series.withColumn("db_last", F.max("x").over(Window.partitionBy("db")))
+    at_last = F.col("x") == F.col("db_last")
+    same_period = (F.col("db_last") + 1 - F.col("x")) % 3 == 0
+    out = _zero_filled_ols(series, ["db", "unidad", "db_last"], F.col("db_last"), extra={
+        "last_total": F.sum(F.when(at_last, F.col("y"))),
+        "seasonal_mean": F.avg(F.when(same_period, F.col("y")))})
     nxt = F.col("db_last") + 1
     line = F.coalesce(F.col("intercept") + F.col("slope") * nxt, F.col("intercept"))
-    out = (fit.join(last_total, ["db", "unidad"], "left")
-              .join(seasonal, ["db", "unidad"], "left"))
     return out.select(
         "db", "unidad",
         (F.lit(TREND_START_YEAR) + F.floor(nxt / 3)).cast("string").alias("anio"),
