@@ -59,7 +59,9 @@ def filing_lag_quantiles_approx(hist: DataFrame, accuracy: int = QUANTILE_ACCURA
 def frequent_cases_approx(hist: DataFrame, share: float = 0.01) -> DataFrame:
     """Cases holding at least ``share`` of their database's history rows."""
     per_case = hist.groupBy("db", "causid").agg(F.count(F.lit(1)).alias("rows_approx"))
-    per_db = hist.groupBy("db").agg(F.count(F.lit(1)).alias("_n"))
+    # Database totals from the per-case counts: the history is scanned once
+    # (the per-case exchange is reused) and one row per database is joined.
+    per_db = per_case.groupBy("db").agg(F.sum("rows_approx").alias("_n"))
     return (per_case.join(per_db, "db")
             .where(F.col("rows_approx") >= F.col("_n") * F.lit(share))
             .select("db", "causid", "rows_approx"))
