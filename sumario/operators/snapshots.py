@@ -46,8 +46,20 @@ def current_version(adju: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"))
 
 
+def _versions_once(adju: DataFrame) -> DataFrame:
+    """``current_version`` materialized in the shared checkpoint folder.
+
+    The result has one row per database and is read several times by the
+    callers; checkpointing it scans the version table once instead of once
+    per use, and cuts the lineage."""
+    from ..session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(adju.sparkSession)
+    return current_version(adju).checkpoint()
+
+
 def snapshot_version_changes(catalog: DataFrame, adju: DataFrame) -> DataFrame:
-    versions = current_version(adju).select("db", "vers")
+    versions = _versions_once(adju).select("db", "vers")
     prev = versions.select(F.col("db").alias("previous_db"), F.col("vers").alias("previous_vers"))
     out = (previous_snapshot(catalog).join(versions, "db", "left")
            .join(prev, "previous_db", "left"))
@@ -66,7 +78,7 @@ def version_request_outcomes(requests: DataFrame, adju: DataFrame,
     ordered together by name within the family, and the last snapshot
     strictly before a request's target is its previous snapshot.
     """
-    versions = current_version(adju)
+    versions = _versions_once(adju)
     snaps = (real_databases(catalog).join(versions.select("db"), "db")
              .withColumn("family", snapshot_family("db")))
     req = requests.withColumn("_dup", F.count(F.lit(1)).over(Window.partitionBy("target")))
