@@ -78,19 +78,32 @@ def _deletion_variants(col: str, max_deletions: int) -> F.Column:
     return F.array_distinct(out)
 
 
-def candidate_pairs(nodes: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs of normal forms that may lie within ``max_distance`` edits.
+def label_edges(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """Pairs (lookup, a, b) of normal forms that link them into one group.
 
     Two strings within k edits (insertions, deletions, substitutions) share a
-    string reachable from each by at most k deletions, so joining on shared
-    deletion variants finds every such pair without comparing all pairs.
+    string reachable from each by at most k deletions, so grouping on shared
+    deletion variants finds every such pair without comparing all pairs of
+    labels.  When a group's variant is itself a label, every member is within
+    k edits of it (delete back to it), so the group is linked as a star around
+    that label and its members are not paired; the links between them would
+    not change the groups.  Only the members of the other groups are paired,
+    and those pairs are checked with ``levenshtein``.
     """
     variants = nodes.select("lookup", "normal",
                             F.explode(_deletion_variants("normal", max_distance)).alias("v"))
-    left = variants.select("lookup", "v", F.col("normal").alias("a"))
-    right = variants.select("lookup", "v", F.col("normal").alias("b"))
-    return (left.join(right, ["lookup", "v"]).where(F.col("a") < F.col("b"))
-            .select("lookup", "a", "b").distinct())
+    anchors = nodes.select("lookup", F.col("normal").alias("v"), F.lit(True).alias("_anchor"))
+    tagged = variants.join(anchors, ["lookup", "v"], "left")
+    stars = (tagged.where(F.col("_anchor") & (F.col("normal") != F.col("v")))
+             .select("lookup", F.least("v", "normal").alias("a"),
+                     F.greatest("v", "normal").alias("b")))
+    free = tagged.where(F.col("_anchor").isNull())
+    left = free.select("lookup", "v", F.col("normal").alias("a"))
+    right = free.select("lookup", "v", F.col("normal").alias("b"))
+    checked = (left.join(right, ["lookup", "v"]).where(F.col("a") < F.col("b"))
+               .select("lookup", "a", "b").distinct()
+               .where(F.levenshtein("a", "b") <= max_distance))
+    return stars.unionByName(checked).distinct()
 
 
 def unit_label_groups(lookups: dict[str, DataFrame], max_distance: int = 2) -> DataFrame:
@@ -99,8 +112,7 @@ def unit_label_groups(lookups: dict[str, DataFrame], max_distance: int = 2) -> D
     # both the pair search and every round of the component search.
     nodes = (with_normal_form(lookup_labels(lookups)).select("lookup", "normal")
              .distinct().checkpoint())
-    pairs = candidate_pairs(nodes, max_distance)
-    edges = pairs.where(F.levenshtein("a", "b") <= max_distance)
+    edges = label_edges(nodes, max_distance)
     components = connected_components(
         nodes.select(F.struct("lookup", "normal").alias("id")),
         edges.select(F.struct("lookup", F.col("a").alias("normal")).alias("src"),
