@@ -20,6 +20,12 @@ def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{str(source_dir).rstrip('/')}/{table}.parquet")
 
 
+def with_row(documents: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` beside the whole row as ``_row``, which extra columns of any
+    name can't disturb."""
+    return documents.select(*columns, F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder beside the shared checkpoints and read
     it back, so later steps neither recompute it nor depend on executors that

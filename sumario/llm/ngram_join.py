@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from .common import read, stored, whole_groups
+from .common import read, stored, whole_groups, with_row
 from .words import gram_hashes, mix, word_hashes
 
 GRAM = 5
@@ -166,9 +166,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select("copy", "kept_id", "band", "part", (F.col("part") != F.col("other")).alias("across"),
                 F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("task")), "members")
-    named = documents.select(F.col("doc_id").alias("kept_id"), text.alias("text"), _text_key(text).alias("copy"))
+    named = documents.select(_text_key(text).alias("copy"), F.struct(F.col("doc_id").alias("kept_id")).alias("_id"),
+                             text.alias("text"))
     meetings = (members.withColumn("_id", F.struct("kept_id")).drop("kept_id")
-                .join(named.select("copy", "text", F.struct("kept_id").alias("_id")), ["copy", "_id"])
+                .join(named, ["copy", "_id"])
                 .select("task", "copy", "band", "part", "across", "text"))
     # The rows of a task that meets two parts come from both, so 'across' is the same.
     links = stored(meetings.repartition("task").sortWithinPartitions("task", "copy")
@@ -189,9 +190,9 @@ def one_of_each_class(documents: DataFrame, similarity: float = SIMILARITY) -> D
     least doc_id stays, with all its columns."""
     kept = (near_duplicates(documents, similarity)
             .where(F.col("kept_id").eqNullSafe(F.col("class_id"))).select("copy", F.struct("kept_id").alias("_id")))
-    return (documents.withColumn("copy", _text_key(F.coalesce("text", F.lit(""))))
-            .withColumn("_id", F.struct("doc_id")).join(kept, ["copy", "_id"])
-            .dropDuplicates(["copy", "_id"]).select(*documents.columns))
+    return (with_row(documents, "doc_id", "text").select(
+        _text_key(F.coalesce("text", F.lit(""))).alias("copy"), F.struct(F.col("doc_id").alias("kept_id")).alias("_id"), "_row")
+            .join(kept, ["copy", "_id"]).dropDuplicates(["copy", "_id"]).select("_row.*"))
 
 
 def ngram_join_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read
+from .common import read, with_row
 
 # Most rows that the classifiers are fitted on; all documents are scored.
 LABELLED_ROWS = 4000
@@ -157,8 +157,10 @@ def scored(documents: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM
     several labels of one, the lowest counts.  A text that is NULL or has no
     characters scores 0.  A NULL language or source is a value of its own.
     Without labels of both kinds nothing can be learned: scores are NULL and
-    everything is kept.  Repeated rows score alike.
+    everything is kept.  Repeated rows score alike.  An extra column named like
+    an added one is replaced.
     """
+    documents = documents.drop("content_score", "page_score", "score", "keep")
     rows = _training_rows(documents, labels, seed)
     known = rows["quality"].dropna()
     if known.iloc[::4].nunique() < 2 or known.drop(known.index[::4]).nunique() < 2:
@@ -179,6 +181,12 @@ def scored(documents: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM
             .select(*documents.columns, "_scores.*").withColumn("keep", F.col("score") >= keep_from))
 
 
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``documents`` that are kept, with all their columns."""
+    return (scored(with_row(documents, "doc_id", "text", "lang", "source"), labels)
+            .where("keep").select("_row.*"))
+
+
 def quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its scores and whether it is kept."""
     documents = read(spark, source_dir, "documents")

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read, stored
+from .common import read, stored, with_row
 
 
 @dataclass(frozen=True)
@@ -193,7 +193,9 @@ def redacted(documents: DataFrame) -> DataFrame:
             out.append("".join([*parts, text[at:]]) if parts else text)
         return pd.Series(out, dtype=object)
 
-    return secret_spans(documents).withColumn("text", F.pandas_udf(mask, "string")("text", "secrets")).drop("secrets")
+    masked = F.pandas_udf(mask, "string")("text", "secrets")
+    return (secret_spans(with_row(documents, "doc_id", "text"))
+            .select(F.col("_row").withField("text", masked).alias("_row")).select("_row.*"))
 
 
 def secret_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import bounded_broadcast
-from .common import block_of, read, running_total, stored, word_count
+from .common import block_of, read, running_total, stored, with_row, word_count
 
 WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
@@ -66,7 +66,7 @@ def mixed(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: fl
     count each time, and an empty table gives an empty mix.  The choice depends
     on ``seed`` and the rows only, so a rerun takes the same words.
     """
-    sized = stored(_drawn(documents, seed).select(
+    sized = stored(_drawn(documents.select("doc_id", "text", "source"), seed).select(
         "doc_id", "source", "crc", "_draw", word_count(F.col("text")).alias("size")), "sizes")
     ordered = Window.orderBy(F.col("source").asc_nulls_last())
     sources = (sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -101,10 +101,10 @@ def repeated(documents: DataFrame, seed: int = 17, **settings) -> DataFrame:
                   .agg(F.first("whole").alias("_whole"), F.max(F.when(more, F.col("turn"))).alias("_last")), "mix-plan")
     turn = F.struct(block_of(_ORDER).alias("block"), "_draw")
     times = F.col("_whole") + F.coalesce(turn <= F.col("_last"), F.lit(False)).cast("int")
-    return (_drawn(documents, seed).withColumn("_source", F.struct("source"))
+    return (_drawn(with_row(documents, "doc_id", "text", "source"), seed).withColumn("_source", F.struct("source"))
             .join(bounded_broadcast(plan), "_source")
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
-            .select(*documents.columns))
+            .select("_row.*"))
 
 
 def source_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
