@@ -16,7 +16,7 @@ from sumario.llm.common import read, stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that the quality classifiers reject."""
-    return quality.scored(docs, read(spark, source_dir, "labels")).where("keep").select(*docs.columns)
+    return quality.good_documents(docs, read(spark, source_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
