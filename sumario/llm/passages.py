@@ -160,9 +160,11 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, iden
                                     "place": np.concatenate([places for _, places in found])})
 
     seeds = stored(texts.select("doc", "text").mapInPandas(scan, "seed bigint, doc bigint, place int"), "seeds")
-    firsts = (seeds.groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last"))
-              .where("first.doc != last").select("seed", F.col("first.doc").alias("other"),
-                                                 F.col("first.place").alias("other_place")))
+    # Stored, so that the join deals out both sides anew and can split the
+    # matches of a seed that very many documents hold.
+    firsts = stored(seeds.groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last"))
+                    .where("first.doc != last").select("seed", F.col("first.doc").alias("other"),
+                                                       F.col("first.place").alias("other_place")), "first-holders")
     matches = (seeds.join(firsts, "seed").where("doc != other")
                .select(F.xxhash64("doc", "other").alias("pair"), "doc", "place", "other", "other_place").distinct())
     found = stored(matches.repartition("pair").sortWithinPartitions("pair", "place", "other_place")
