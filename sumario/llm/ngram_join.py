@@ -180,9 +180,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     found = linked.join(groups.withColumnRenamed("id", "copy"), "copy").join(texts.select("copy", "kept_id"), "copy")
     names = found.groupBy("component").agg(F.min("kept_id").alias("class_id"))
     named_links = stored(found.join(names, "component").select("copy", "class_id", "links"), "classes")
-    return (texts.select("copy", "kept_id").join(named_links, "copy", "left")
-            .select("copy", "kept_id", F.coalesce("class_id", "kept_id").alias("class_id"),
-                    F.coalesce("links", F.lit(0)).alias("links")))
+    # Stored, so that a join with the documents can split a text with very many copies.
+    return stored(texts.select("copy", "kept_id").join(named_links, "copy", "left")
+                  .select("copy", "kept_id", F.coalesce("class_id", "kept_id").alias("class_id"),
+                          F.coalesce("links", F.lit(0)).alias("links")), "near-duplicates")
 
 
 def one_of_each_class(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
