@@ -9,6 +9,8 @@ statement is never executed as written.
 
 from __future__ import annotations
 
+import re
+
 QUERY_KEYWORDS = ("select", "with", "values", "table", "from")
 
 
@@ -87,7 +89,19 @@ def is_single_query(sql: str) -> bool:
     body = strip_trailing_semicolon(sql)
     if any(ch == ";" and code for ch, code in zip(body, _code_mask(body))):
         return False
-    return first_keyword(body) in QUERY_KEYWORDS
+    return first_keyword(body) in QUERY_KEYWORDS and not _changes_data(body)
+
+
+def _changes_data(sql: str) -> bool:
+    """Whether a statement that starts as a query, such as one after WITH,
+    goes on to change data: its keyword then stands outside all parentheses."""
+    depth, outside = 0, []
+    for ch, code in zip(sql, _code_mask(sql)):
+        depth += code and (ch == "(") - (ch == ")")
+        outside.append(ch if code and depth == 0 and ch != ")" else " ")
+    words = re.findall(r"[a-z_]+", "".join(outside).lower())
+    return any(a in ("delete", "insert", "merge") and b in ("from", "into", "overwrite")
+               or a == "update" and "set" in words for a, b in zip(words, [*words[1:], ""]))
 
 
 def as_subquery(sql: str) -> str:

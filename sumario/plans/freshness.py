@@ -33,7 +33,8 @@ def _append_stamped(spark: SparkSession, df: DataFrame, path: str, as_of) -> Dat
     run = new_run_id()
     stamped = df.withColumn("as_of", F.lit(as_date(as_of))).withColumn("run_id", F.lit(run))
     stamped.write.mode("append").partitionBy("as_of").parquet(path)
-    return (spark.read.parquet(path)
+    # A declared schema, as nothing is written on a day without alerts.
+    return (spark.read.schema(stamped.schema).parquet(path)
             .where((F.col("as_of") == F.lit(as_date(as_of))) & (F.col("run_id") == run)))
 
 

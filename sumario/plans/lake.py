@@ -24,13 +24,14 @@ from pyspark.sql.utils import AnalysisException
 from ..functions.dates import text_to_date
 from ..operators.common import for_databases, names, rebalanced_for_write
 from ..session import job_dir, new_run_id, run_dir
-from ..sources.tables import FLEET_TABLES, SCHEMAS, Fleet
+from ..sources.tables import FLEET_TABLES, SCHEMAS, Fleet, table_path
 
 MAX_RECORDS_PER_FILE = 5_000_000
 MAX_CONCURRENT_LOADS = 3
 LOG_SCHEMA = T.StructType([
     T.StructField("db", T.StringType()), T.StructField("table_name", T.StringType()),
-    T.StructField("row_count", T.LongType()), T.StructField("run_id", T.StringType()),
+    T.StructField("row_count", T.LongType()), T.StructField("delivery", T.StringType()),
+    T.StructField("run_id", T.StringType()),
     T.StructField("loaded_at", T.TimestampType())])
 
 
@@ -49,11 +50,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def delivery_of(spark: SparkSession, path: str) -> str:
+    """A name for the files at ``path`` as they are now: another size, time or
+    file gives another name.  Only the listing is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    count, first, second = files.agg(F.count("*"), F.bit_xor("file"), F.bit_xor(F.xxhash64("file"))).first()
+    return f"{count}-{first}-{second}"
+
+
 def load_fleet_snapshot(fleet: Fleet, lake_root: str,
                         tables: tuple[str, ...] = FLEET_TABLES) -> DataFrame:
     """Load every real database's rows of ``tables`` into ``lake_root``.
 
     Rows of names absent from the catalog, or of templates, are not loaded.
+    Loads are logged with the files they were taken from.  A table whose files
+    are the same is not loaded again but for databases that a stopped run left
+    out; one whose files changed is replaced whole.
     Returns (db, table_name, row_count) for every real database and table.
     """
     spark = fleet.spark
@@ -62,8 +75,13 @@ def load_fleet_snapshot(fleet: Fleet, lake_root: str,
     real = fleet.real_databases
     all_dbs = names(real)
     log = _read_or_none(spark, logged, LOG_SCHEMA)
+    deliveries = {t: delivery_of(spark, table_path(fleet.source_dir, t)) for t in tables}
+    last = Window.partitionBy("table_name").orderBy(F.desc("loaded_at"), F.desc("run_id"))
+    # Only what was loaded since the table last changed is still there.
     done = set() if log is None else {
-        (r.db, r.table_name) for r in log.select("db", "table_name").distinct().collect()}
+        (r.db, r.table_name) for r in log.withColumn("_last", F.first("delivery").over(last))
+        .where(F.col("delivery") == F.col("_last")).select("db", "table_name", "delivery").distinct().collect()
+        if deliveries.get(r.table_name) == r.delivery}
     run = new_run_id()
 
     def load(table: str) -> None:
@@ -72,7 +90,8 @@ def load_fleet_snapshot(fleet: Fleet, lake_root: str,
             return
         target = f"{lake_root}/{table}"
         rows = rebalanced_for_write(fleet.table(table).where(F.col("db").isin(pending)), "db")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        mode = "static" if len(pending) == len(all_dbs) else "dynamic"
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
          .partitionBy("db").parquet(target))
         loaded = _read_or_none(spark, target, SCHEMAS[table])
@@ -81,7 +100,7 @@ def load_fleet_snapshot(fleet: Fleet, lake_root: str,
         entries = (real.where(F.col("db").isin(pending)).join(counts, "db", "left")
                    .select("db", F.lit(table).alias("table_name"),
                            F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
-                           F.lit(run).alias("run_id"),
+                           F.lit(deliveries[table]).alias("delivery"), F.lit(run).alias("run_id"),
                            F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
                            .cast("timestamp").alias("loaded_at")))
         # One log folder per run and table: loads running side by side never

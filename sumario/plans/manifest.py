@@ -11,6 +11,8 @@ driver; result rows stay on the executors.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,13 +31,41 @@ INDEX_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
-def bind_tables(tables: dict[str, DataFrame], db: str | None = None) -> None:
-    """Register the fleet tables as temporary views, limited to one database
-    when ``db`` is given.  Views are resolved when a query is analyzed, so a
-    DataFrame made earlier keeps the binding it was made with."""
+def sql_session(tables: dict[str, DataFrame], db: str | None = None) -> SparkSession:
+    """A session of its own that knows the fleet tables by their names, limited
+    to one database when ``db`` is given.
+
+    It reads standard SQL: double quotes enclose names, and a backslash in a
+    literal is itself.  The views and settings of the caller's session stay as
+    they are, and jobs running side by side don't meet.
+    """
+    own = next(iter(tables.values())).sparkSession.newSession()
+    own.conf.set("spark.sql.ansi.enabled", "true")
+    own.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
+    own.conf.set("spark.sql.parser.escapedStringLiterals", "true")
     for name, df in tables.items():
-        view = df if db is None else df.where(F.col("db") == F.lit(db))
-        view.createOrReplaceTempView(name)
+        # A global view is the way for a table of one session into another.
+        passing = f"{name}_{uuid.uuid4().hex}"
+        df.createGlobalTempView(passing)
+        table = own.table(f"global_temp.{passing}")
+        (table if db is None else table.where(F.col("db") == F.lit(db))).createTempView(name)
+        own.catalog.dropGlobalTempView(passing)
+    return own
+
+
+def run_query(session: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
+    """The result of one query, with a result name used again numbered from its
+    second use, so that any result can be stored."""
+    result = session.sql(as_subquery(sql), args=args)
+    taken, names_ = set(), []
+    for name in result.columns:
+        unique, number = name, 1
+        while unique.lower() in taken:
+            number += 1
+            unique = f"{name}_{number}"
+        taken.add(unique.lower())
+        names_.append(unique)
+    return result.toDF(*names_)
 
 
 def scoped_query(spark: SparkSession, tables: dict[str, DataFrame], db: str, sql: str,
@@ -43,8 +73,7 @@ def scoped_query(spark: SparkSession, tables: dict[str, DataFrame], db: str, sql
     """Run one read-only query against one database as if it stood alone."""
     if not is_single_query(sql):
         raise ValueError("only one read-only query may run against a database")
-    bind_tables(tables, db)
-    return spark.sql(as_subquery(sql), args=args)
+    return run_query(sql_session(tables, db), sql, args)
 
 
 def manifest_status(manifest: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -55,7 +84,7 @@ def manifest_status(manifest: DataFrame, catalog: DataFrame) -> DataFrame:
     copies = F.count(F.lit(1)).over(Window.partitionBy("nombre"))
     flagged = (manifest.join(bounded_broadcast(known), manifest["db"] == known["_known"], "left")
                .withColumn("_copies", copies))
-    status = (F.when(F.col("query").isNull() | (F.trim(F.col("query")) == ""), "missing_query")
+    status = (F.when(F.col("query").isNull() | ~F.col("query").rlike(r"\S"), "missing_query")
                .when(F.col("nombre").isNull() | (F.col("nombre") == ""), "missing_name")
                .when(F.col("_known").isNull(), "unknown_db")
                .when(F.col("_copies") > 1, "duplicate_name"))
@@ -67,7 +96,7 @@ def run_manifest(spark: SparkSession, tables: dict[str, DataFrame], manifest: Da
     """Validate and run a manifest; write results, merged result and index.
 
     Layout under ``out_dir``: ``results/<nombre>`` (';' CSV with header per
-    query), ``merged`` (Parquet) and ``merged_csv``, ``metadata`` (the manifest
+    query), ``data/<nombre>`` (the same as Parquet), ``merged`` (Parquet) and ``merged_csv``, ``metadata`` (the manifest
     rows) and ``index``.  Returns (index, merged).
     """
     checked = manifest_status(manifest, catalog).collect()
@@ -78,16 +107,17 @@ def run_manifest(spark: SparkSession, tables: dict[str, DataFrame], manifest: Da
             status = "not_a_query"
         if status is None:
             try:
-                bind_tables(tables, row.db)
-                result = spark.sql(as_subquery(row.query))
+                result = run_query(sql_session(tables, row.db), row.query)
             except Exception as err:
                 if not _is_query_error(err):
                     raise
                 status = "failed"
         planned.append((row, status, result))
     runnable = [i for i, (_, _, result) in enumerate(planned) if result is not None]
+    # Each query runs once: its stored result gives the CSV and the merge.
+    stored = {i: f"{out_dir}/data/{path_component(planned[i][0].nombre)}" for i in runnable}
     outcomes = dict(zip(runnable, write_counted_csvs(
-        [(planned[i][2], f"{out_dir}/results/{path_component(planned[i][0].nombre)}")
+        [(planned[i][2], f"{out_dir}/results/{path_component(planned[i][0].nombre)}", stored[i])
          for i in runnable])))
     index_rows, frames = [], []
     for i, (row, status, result) in enumerate(planned):
@@ -100,7 +130,7 @@ def run_manifest(spark: SparkSession, tables: dict[str, DataFrame], manifest: Da
                 status = "failed"
             else:
                 status, count = "ok", outcome
-                frames.append(result.select(F.lit(row.nombre).alias("query_name"),
+                frames.append(spark.read.parquet(stored[i]).select(F.lit(row.nombre).alias("query_name"),
                                             F.lit(row.db).alias("query_db"), "*"))
         index_rows.append((row.nombre, row.db, status, count))
     index = spark.createDataFrame(index_rows, INDEX_SCHEMA)

@@ -15,6 +15,7 @@ from ..operators.filings import accepted_parameters
 from ..session import job_dir
 from ..sources.tables import Fleet
 from ..streaming import activity
+from . import defaults
 
 
 def streaming_latest_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,10 +38,10 @@ def streaming_hearing_windows_job(spark: SparkSession, source_dir: str) -> DataF
                                     job_dir(spark, "streaming_hearing_windows", source_dir))
 
 
-def streaming_stale_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_stale_alerts_job(spark: SparkSession, source_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     f = Fleet(spark, source_dir)
     return activity.stale_alerts(spark, source_dir, f.small("db_catalog"),
-                                 job_dir(spark, "streaming_stale_alerts", source_dir))
+                                 job_dir(spark, "streaming_stale_alerts", source_dir), as_of)
 
 
 def incremental_filings_report_job(spark: SparkSession, source_dir: str) -> DataFrame:

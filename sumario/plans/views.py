@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.sqltext import as_subquery, is_single_query
+from ..functions.sqltext import is_single_query
 from ..session import run_dir
 from ..sources.csv_files import write_counted_csvs
 from ..sources.paths import path_component
 from ..sources.tables import FLEET_TABLES, Fleet
-from .manifest import _is_query_error, bind_tables
+from .manifest import _is_query_error, run_query, sql_session
 
 SYSTEM_SCHEMAS = ("pg_catalog", "information_schema")
 LABEL_LENGTH = 31
@@ -34,14 +34,14 @@ def export_views(spark: SparkSession, tables: dict[str, DataFrame], view_catalog
     that cannot run."""
     views = (view_catalog.where(~F.col("schemaname").isin(list(SYSTEM_SCHEMAS)))
              .select("schemaname", "viewname", "definition").collect())
-    bind_tables(tables)
+    session = sql_session(tables)
     paths, results = [], []
     for v in views:
         paths.append(f"{out_dir}/views/{path_component(v.schemaname)}/{path_component(v.viewname)}")
         result = None
         if is_single_query(v.definition):
             try:
-                result = spark.sql(as_subquery(v.definition))
+                result = run_query(session, v.definition)
             except Exception as err:
                 if not _is_query_error(err):
                     raise

@@ -8,9 +8,8 @@
 * ``dedup_hist``        -- each (db, histid) written once, across restarts.
 * ``hearing_windows``   -- hearings per database and hourly event-time window,
   with a lateness allowance after which late hearings are dropped.
-* ``stale_alerts``      -- alerts raised at the first micro-batch in which a
-  database's latest activity falls outside the accepted days of the fleet's
-  activity clock.
+* ``stale_alerts``      -- alerts raised once when a database has had no recent
+  activity on the day it is judged for.
 * ``incremental_filings_report`` -- the filings report kept current batch by
   batch, recomputed from scratch when the parameter rows change.
 """
@@ -24,13 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from ..functions.dates import accepted_days, is_text_date, text_to_date
+from ..functions.dates import accepted_days, as_date, is_text_date, text_to_date
 from ..functions.scope import audit_family
 from ..operators import filings as filings_op
 from ..operators.common import audit_databases
 from ..operators.freshness import DATE_COLUMNS
 from ..sources.tables import SCHEMAS
-from .io import batch_log_writer, latest_by_key, read_batch_log, run_available, stream_table
+from .io import (batch_log_writer, current_writer, read_batch_log, read_current, run_available,
+                 stream_table)
 
 LATEST_SCHEMA = T.StructType([
     T.StructField("db", T.StringType()), T.StructField("febo", T.StringType()),
@@ -54,10 +54,9 @@ def latest_activity(spark: SparkSession, folder: str, root: str) -> DataFrame:
     current value per database."""
     updates = latest_activity_updates(stream_table(spark, folder, "hist"),
                                       stream_table(spark, folder, "audiencias"))
-    log = f"{root}/log"
     run_available(updates.writeStream.outputMode("update")
-                  .foreachBatch(batch_log_writer(log)), f"{root}/checkpoint")
-    return latest_by_key(read_batch_log(spark, log, LATEST_SCHEMA), ["db"])
+                  .foreachBatch(current_writer(f"{root}/latest", LATEST_SCHEMA, ["db"])), f"{root}/checkpoint")
+    return read_current(spark, f"{root}/latest", LATEST_SCHEMA)
 
 
 # ---------------------------------------------------------------- daily counts
@@ -71,10 +70,9 @@ def daily_counts(spark: SparkSession, folder: str, root: str) -> DataFrame:
     hist = stream_table(spark, folder, "hist")
     counts = (hist.where(is_text_date("febo")).groupBy("db", text_to_date("febo").alias("day"))
               .agg(F.count(F.lit(1)).alias("rows")))
-    log = f"{root}/log"
-    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_log_writer(log)),
-                  f"{root}/checkpoint")
-    return latest_by_key(read_batch_log(spark, log, DAILY_SCHEMA), ["db", "day"])
+    run_available(counts.writeStream.outputMode("update")
+                  .foreachBatch(current_writer(f"{root}/counts", DAILY_SCHEMA, ["db", "day"])), f"{root}/checkpoint")
+    return read_current(spark, f"{root}/counts", DAILY_SCHEMA)
 
 
 # ---------------------------------------------------------------- dedup
@@ -94,124 +92,84 @@ def dedup_hist(spark: SparkSession, folder: str, root: str) -> DataFrame:
 WINDOW_SCHEMA = T.StructType([
     T.StructField("db", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("window_end", T.TimestampNTZType()), T.StructField("hearings", T.LongType())])
-KEY_SCHEMA = T.StructType([T.StructField("db", T.StringType()),
-                           T.StructField("audiid", T.LongType()),
-                           T.StructField("t", T.TimestampNTZType())])
-CLOCK_SCHEMA = T.StructType([T.StructField("t", T.TimestampNTZType())])
 
 
 def hearing_windows(spark: SparkSession, folder: str, root: str, lateness_minutes: int = 120,
                     width: str = "1 hour", max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct hearings per database and event-time window.
 
-    A hearing is dropped when its time is more than ``lateness_minutes``
-    behind the latest hearing time of the earlier micro-batches (the stream's
-    clock).  Spark's watermark only guarantees to keep rows within the
-    allowance, not to drop the later ones, so the rule is applied explicitly:
-    each batch reads the clock and the hearing keys still inside the
-    allowance from logs partitioned by batch id, counts only new hearings and
-    logs its own keys, counts and clock.  Replaying a batch rewrites the same
-    partitions from the same earlier ones.
+    The watermark trails the latest hearing time by ``lateness_minutes``.  Rows
+    of windows that ended before it are dropped.  Spark compares a batch with
+    the watermark of the batch before, so a late row is dropped from the second
+    batch on after the one that moved the clock.
     """
-    rows = (stream_table(spark, folder, "audiencias", max_files_per_trigger)
-            .where(F.col("created_at").isNotNull())
-            .select("db", "audiid", F.col("created_at").alias("t")))
-    keys_log, counts_log, clock_log = f"{root}/keys", f"{root}/counts", f"{root}/clock"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        clock = (read_batch_log(s, clock_log, CLOCK_SCHEMA).where(F.col("batch_id") < batch_id)
-                 .agg(F.max("t")).first()[0])
-        kept = batch
-        seen = read_batch_log(s, keys_log, KEY_SCHEMA).where(F.col("batch_id") < batch_id)
-        if clock is not None:
-            cutoff = F.lit(clock) - F.expr(f"INTERVAL {int(lateness_minutes)} MINUTES")
-            kept = kept.where(F.col("t") >= cutoff)
-            seen = seen.where(F.col("t") >= cutoff)
-        new = (kept.dropDuplicates(["db", "audiid"])
-               .join(seen.select("db", "audiid"), ["db", "audiid"], "left_anti")).persist()
-        new.write.mode("overwrite").parquet(f"{keys_log}/batch_id={batch_id}")
-        (new.groupBy("db", F.window("t", width).alias("w"))
-            .agg(F.count(F.lit(1)).alias("hearings"))
-            .select("db", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "hearings")
-            .write.mode("overwrite").parquet(f"{counts_log}/batch_id={batch_id}"))
-        batch.agg(F.max("t").alias("t")).write.mode("overwrite").parquet(
-            f"{clock_log}/batch_id={batch_id}")
-        new.unpersist()
-
-    run_available(rows.writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
-    counts = read_batch_log(spark, counts_log, WINDOW_SCHEMA)
-    return (counts.groupBy("db", "window_start", "window_end")
-            .agg(F.sum("hearings").cast("long").alias("hearings")))
+    # Copies of a hearing have the same time, so they meet in one window; its
+    # ids are kept until the watermark closes it.
+    counts = (stream_table(spark, folder, "audiencias", max_files_per_trigger)
+              .select("db", "audiid", F.col("created_at").cast("timestamp").alias("t"))
+              .where("t is not null").withWatermark("t", f"{int(lateness_minutes)} minutes")
+              .groupBy("db", F.window("t", width).alias("w"))
+              .agg(F.size(F.collect_set("audiid")).cast("long").alias("hearings"))
+              .select("db", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                      F.col("w.end").cast("timestamp_ntz").alias("window_end"), "hearings"))
+    run_available(counts.writeStream.outputMode("update")
+                  .foreachBatch(current_writer(f"{root}/windows", WINDOW_SCHEMA, ["db", "window_start"])),
+                  f"{root}/checkpoint")
+    return read_current(spark, f"{root}/windows", WINDOW_SCHEMA)
 
 
 # ---------------------------------------------------------------- stale alerts
 
 ACTIVITY_SCHEMA = T.StructType([T.StructField("db", T.StringType()),
-                                T.StructField("last_day", T.DateType())])
-ALERT_SCHEMA = T.StructType([
+                                T.StructField("day", T.DateType())])
+VERDICT_SCHEMA = T.StructType([
     T.StructField("db", T.StringType()), T.StructField("family", T.StringType()),
-    T.StructField("last_day", T.DateType()), T.StructField("clock_day", T.DateType()),
-    T.StructField("message", T.StringType())])
+    T.StructField("last_day", T.DateType()), T.StructField("as_of", T.DateType()),
+    T.StructField("is_stale", T.BooleanType()), T.StructField("is_new", T.BooleanType())])
 
 
 def activity_days(hist: DataFrame, audiencias: DataFrame) -> DataFrame:
-    """(db, day) of every valid activity date of both tables."""
-    days = [hist.where(is_text_date(c)).select("db", text_to_date(c).alias("day"))
-            for c in DATE_COLUMNS]
-    days.append(audiencias.where(F.col("created_at").isNotNull())
-                .select("db", F.to_date("created_at").alias("day")))
-    out = days[0]
-    for d in days[1:]:
-        out = out.unionByName(d)
-    return out
-
-
-def stale_alerts(spark: SparkSession, folder: str, catalog: DataFrame, root: str,
+    """(db, day) of every valid activity date of both tables, each row read once."""
+    dates = F.array(*[F.when(is_text_date(c), text_to_date(c)) for c in DATE_COLUMNS])
+    days = (hist.select("db", F.explode(F.array_distinct(dates)).alias("day"))
+            .unionByName(audiencias.select("db", F.to_date("created_at").alias("day"))))
+    return days.where("day is not null")
+
+
+def stale_alerts(spark: SparkSession, folder: str, catalog: DataFrame, root: str, as_of,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raise an alert in the first micro-batch in which an audited database
-    stops being fresh.
-
-    The stream keeps each database's latest activity day (future days, after
-    the day of processing, are ignored).  After every batch the fleet's clock
-    is the latest activity day of any database; a database is stale when its
-    latest day is not one of the clock's accepted days (weekend-aware).  An
-    alert is raised once per stale spell: again only after fresh activity.
+    """Alerts for the audited databases without recent activity on ``as_of``.
+
+    The stream keeps the days on which each database was active.  Once it has
+    taken in what arrived, every database is judged by its latest day up to
+    ``as_of``, as the freshness audit does.  An alert is raised when a database
+    turns stale, or is stale at first sight, and not again before it was found
+    fresh.  Returns all alerts raised so far.
     """
-    hist = stream_table(spark, folder, "hist", max_files_per_trigger)
-    aud = stream_table(spark, folder, "audiencias", max_files_per_trigger)
-    latest = (activity_days(hist, aud).where(F.col("day") <= F.current_date())
-              .groupBy("db").agg(F.max("day").alias("last_day")))
-    log, alerts = f"{root}/activity", f"{root}/alerts"
-    audited = audit_databases(catalog).withColumn("family", audit_family("db"))
-    audited_rows = audited.collect()
-
-    def on_batch(updates: DataFrame, batch_id: int) -> None:
-        batch_log_writer(log)(updates, batch_id)
-        s = updates.sparkSession
-        current = latest_by_key(read_batch_log(s, log, ACTIVITY_SCHEMA), ["db"])
-        clock_day = current.agg(F.max("last_day")).first()[0]
-        dbs = s.createDataFrame(audited_rows, "db string, family string")
-        judged = (dbs.join(current, "db", "left")
-                  .withColumn("clock_day", F.lit(clock_day).cast("date")))
-        stale = judged.where(~F.coalesce(
-            F.array_contains(accepted_days(F.col("clock_day")), F.col("last_day")), F.lit(False)))
-        earlier = read_batch_log(s, alerts, ALERT_SCHEMA).where(F.col("batch_id") < batch_id)
-        open_spells = earlier.select("db", "last_day").distinct()
-        fresh_alerts = stale.join(open_spells, ["db", "last_day"], "left_anti")
-        message = F.concat(F.lit("La base "), F.col("db"),
-                           F.lit(" no registra actividad desde "),
-                           F.coalesce(F.date_format("last_day", "yyyy-MM-dd"), F.lit("null")),
-                           F.lit(" (reloj de la flota: "),
-                           F.coalesce(F.date_format("clock_day", "yyyy-MM-dd"), F.lit("null")),
-                           F.lit(")"))
-        (fresh_alerts.select("db", "family", "last_day", "clock_day", message.alias("message"))
-         .write.mode("overwrite").parquet(f"{alerts}/batch_id={batch_id}"))
-
-    run_available(latest.writeStream.outputMode("update").foreachBatch(on_batch),
+    days = (activity_days(stream_table(spark, folder, "hist", max_files_per_trigger),
+                          stream_table(spark, folder, "audiencias", max_files_per_trigger))
+            .groupBy("db", "day").agg(F.count(F.lit(1)).alias("rows")))
+    run_available(days.writeStream.outputMode("update")
+                  .foreachBatch(current_writer(f"{root}/activity", ACTIVITY_SCHEMA, ["db", "day"])),
                   f"{root}/checkpoint")
-    return read_batch_log(spark, alerts, ALERT_SCHEMA)
+    today = F.lit(as_date(as_of))
+    last = (read_current(spark, f"{root}/activity", ACTIVITY_SCHEMA).where(F.col("day") <= today)
+            .groupBy("db").agg(F.max("day").alias("last_day")))
+    # Verdicts are few rows, one for each database and run.
+    log = f"{root}/verdicts"
+    earlier = read_batch_log(spark, log, VERDICT_SCHEMA)
+    before = earlier.groupBy("db").agg(F.max_by("is_stale", "batch_id").alias("was_stale"))
+    run = (earlier.agg(F.max("batch_id")).first()[0] or 0) + 1
+    is_stale = ~F.coalesce(F.array_contains(accepted_days(today), F.col("last_day")), F.lit(False))
+    judged = (audit_databases(catalog).withColumn("family", audit_family("db"))
+              .join(last, "db", "left").join(before, "db", "left")
+              .withColumn("as_of", today).withColumn("is_stale", is_stale)
+              .withColumn("is_new", F.col("is_stale") & ~F.coalesce("was_stale", F.lit(False))))
+    batch_log_writer(log)(judged.select(*VERDICT_SCHEMA.fieldNames()), run)
+    message = F.concat(F.lit("La base "), F.col("db"), F.lit(" no registra actividad desde "),
+                       F.coalesce(F.date_format("last_day", "yyyy-MM-dd"), F.lit("null")))
+    return (read_batch_log(spark, log, VERDICT_SCHEMA).where("is_new")
+            .select("db", "family", "last_day", "as_of", message.alias("message")))
 
 
 # ---------------------------------------------------------------- incremental report
@@ -232,9 +190,9 @@ def incremental_filings_report(spark: SparkSession, folder: str, lookups: dict[s
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the filings report current, processing only newly arrived rows.
 
-    Each micro-batch counts its own rows and adds them to the stored report,
-    writing a new version ``report/version=<batch id>``; a replayed batch
-    rewrites the same version from the same previous one.  State lives under
+    Each micro-batch counts its own rows and adds them to the stored report.
+    Two versions of it take turns, so a replayed batch rewrites its own from
+    the one before, and no more than two are stored.  State lives under
     a folder named by the fingerprint of the parameter rows, so changed
     parameters start a new checkpoint and the report is recomputed from all
     arrived rows.
@@ -252,7 +210,8 @@ def incremental_filings_report(spark: SparkSession, folder: str, lookups: dict[s
         merged = counts if previous is None else (
             previous.unionByName(counts).groupBy(*filings_op.REPORT_KEYS)
             .agg(F.sum("total").cast("long").alias("total")))
-        merged.write.mode("overwrite").parquet(f"{versions}/version={batch_id}")
+        (merged.withColumn("version", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(f"{versions}/turn={batch_id % 2}"))
 
     hist = stream_table(spark, folder, "hist", max_files_per_trigger)
     run_available(hist.writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
@@ -262,7 +221,8 @@ def incremental_filings_report(spark: SparkSession, folder: str, lookups: dict[s
 
 def _previous_version(spark: SparkSession, versions: str, before: int | None) -> DataFrame | None:
     """The stored report of the latest version below ``before`` (any when None)."""
-    full = T.StructType(REPORT_SCHEMA.fields + [T.StructField("version", T.LongType())])
+    full = T.StructType(REPORT_SCHEMA.fields + [T.StructField("version", T.LongType()),
+                                                T.StructField("turn", T.IntegerType())])
     try:
         stored = spark.read.schema(full).parquet(versions)
     except AnalysisException:
@@ -271,4 +231,5 @@ def _previous_version(spark: SparkSession, versions: str, before: int | None) ->
     top = found.agg(F.max("version")).first()[0]
     if top is None:
         return None
-    return stored.where(F.col("version") == top).select(*REPORT_SCHEMA.fieldNames())
+    # By its folder, so that the other version may be overwritten meanwhile.
+    return stored.where((F.col("turn") == top % 2) & (F.col("version") == top)).select(*REPORT_SCHEMA.fieldNames())

@@ -9,16 +9,21 @@ from pyspark.sql.utils import AnalysisException
 
 from ..sources.tables import SCHEMAS
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_table(spark: SparkSession, folder: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of one table arriving in ``folder``, with the table's
-    declared schema.  Files are picked up once each, in arrival order."""
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}{{,-*}}.parquet"))
+    declared schema.  A table is a file ``<table>.parquet``, a folder of that
+    name with part files, or several of either, named ``<table>-*.parquet``.
+    Files are picked up once each, in arrival order."""
+    # Stateful streams keep what they have seen on disk, not in executor memory.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{str(folder).rstrip('/')}/{table}{{,-*}}.parquet")
 
 
 def batch_log_writer(path: str):
@@ -38,13 +43,34 @@ def read_batch_log(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], full)
 
 
-def latest_by_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the latest batch for each key: the current value of an
-    aggregate emitted in update mode."""
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table that ``current_writer`` keeps; empty when nothing arrived."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def current_writer(path: str, schema: T.StructType, keys: list[str]):
+    """``foreachBatch`` function that keeps one current row for each key.
+
+    The table is partitioned by ``db``; a batch rewrites the partitions of the
+    databases it has news of.  Updates are whole values, not increments, so a
+    replayed batch changes nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        news = batch.select(*schema.fieldNames()).persist()
+        # One name for each database of the fleet.
+        touched = [r.db for r in news.select("db").distinct().collect()]
+        if touched:
+            old = read_current(spark, path, schema).where(F.col("db").isin(touched))
+            # Checkpointed, as the rows replace the files they are read from.
+            (old.join(news, keys, "left_anti").unionByName(news).checkpoint()
+             .repartition("db").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("db").parquet(path))
+        news.unpersist()
+    return write
 
 
 def run_available(query_builder, checkpoint: str):

@@ -71,3 +71,17 @@ def test_propagate_job_leaves_input_untouched(spark, data_dir):
     out = propagate_version_job(spark, source)
     assert out.count() == len(before)
     assert _rows(Fleet(spark, source).adju) == before
+
+
+def test_changed_delivery_is_loaded_again(spark, data_dir, scratch_dir):
+    fleet, folder = Fleet(spark, os.path.join(data_dir, "sf0.001")), scratch_dir + "/source"
+    for name in ("db_catalog", "hist", "juzg"):
+        fleet.table(name).write.parquet(f"{folder}/{name}.parquet")
+    lake.load_fleet_snapshot(Fleet(spark, folder), scratch_dir + "/lake", ("hist", "juzg"))
+    before = spark.read.parquet(scratch_dir + "/lake/juzg").inputFiles()
+    fleet.hist.where("db = 'saeciv'").limit(50).write.mode("overwrite").parquet(f"{folder}/hist.parquet")
+    counts = {(r.db, r.table_name): r.row_count for r in lake.load_fleet_snapshot(
+        Fleet(spark, folder), scratch_dir + "/lake", ("hist", "juzg")).collect()}
+    assert sum(n for (_, table), n in counts.items() if table == "hist") == counts["saeciv", "hist"] == 50
+    assert spark.read.parquet(scratch_dir + "/lake/hist").count() == 50
+    assert spark.read.parquet(scratch_dir + "/lake/juzg").inputFiles() == before

@@ -79,3 +79,25 @@ def test_view_export_counts_match_duckdb(spark, data_dir, scratch_dir):
         assert row.label == v.viewname[:31]
         want = con.execute(f"SELECT count(*) FROM ({v.definition.strip().rstrip(';')})").fetchall()
         assert row.row_count == want[0][0]
+
+
+def test_user_sql_is_standard_and_leaves_the_session_alone(spark, data_dir, scratch_dir):
+    f = Fleet(spark, os.path.join(data_dir, "sf0.001"))
+    tables = {t: f.table(t) for t in FLEET_TABLES}
+    spark.range(1).createOrReplaceTempView("hist")
+    sql = 'select j."dscr", t.dscr, count(*) as "Total" from hist h join juzg j using (juzgid) ' \
+          'join ties t on t.tiesid = h.tiesid group by 1, 2'
+    got = manifest.scoped_query(spark, tables, "saeciv", sql)
+    assert got.columns == ["dscr", "dscr_2", "Total"]
+    want = _duckdb_scoped(os.path.join(data_dir, "sf0.001"), "saeciv").execute(sql).fetchall()
+    assert sorted(map(repr, (tuple(r) for r in got.collect()))) == sorted(map(repr, want))
+    assert spark.table("hist").count() == 1
+    # Made-up manifest rows: one for each way to be refused, and two that clash in case and type.
+    rows = spark.createDataFrame([
+        ("\n\t ", "saeciv", "blank"), ("with a as (select 1) delete from hist", "saeciv", "dml"),
+        ("select nothing from hist", "saeciv", "broken"), ("select 1 as total", "saeciv", "number"),
+        ("select 'x' as \"Total\"", "saeciv", "text")], "query string, db string, nombre string")
+    index, merged = manifest.run_manifest(spark, tables, rows, f.small("db_catalog"), scratch_dir + "/run")
+    assert {r.nombre: r.status for r in index.collect()} == {
+        "blank": "missing_query", "dml": "not_a_query", "broken": "failed", "number": "ok", "text": "ok"}
+    assert sorted(r.total for r in merged.collect()) == ["1", "x"]

@@ -6,13 +6,13 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
-import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sumario.operators import activity as batch_activity
 from sumario.operators import filings
+from sumario.operators import freshness as batch_freshness
 from sumario.sources.tables import Fleet
 from sumario.streaming import activity
 
@@ -105,24 +105,42 @@ def test_hearing_windows_drop_only_rows_beyond_lateness(spark, data_dir, scratch
     aud = Fleet(spark, os.path.join(data_dir, "sf0.001")).audiencias
     land, root = scratch_dir + "/land", scratch_dir + "/windows"
     on_time = aud.where(F.col("created_at") >= "2020-01-01")
-    too_late = aud.where(F.col("created_at") < "2020-01-01")
-    _land(on_time, land, "audiencias", 1)
-    time.sleep(1)
-    _land(too_late, land, "audiencias", 2)
-    got = activity.hearing_windows(spark, land, root, max_files_per_trigger=1)
-    total = got.agg(F.sum("hearings")).first()[0]
-    expected = on_time.where(F.col("created_at").isNotNull()).select("db", "audiid").distinct().count()
-    assert total == expected
+    # The second batch repeats the first: its hearings count once.  The clock
+    # that the first one set applies from the third batch on.
+    for number, rows in enumerate((on_time, on_time, aud.where(F.col("created_at") < "2020-01-01")), 1):
+        _land(rows, land, "audiencias", number)
+        got = activity.hearing_windows(spark, land, root)
+    assert aud.where(F.col("created_at") < "2020-01-01").count() > 0
+    expected = on_time.select("db", "audiid").distinct().count()
+    assert got.agg(F.sum("hearings")).first()[0] == expected
     assert got.count() == got.select("db", "window_start").distinct().count()
 
 
+def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch_dir):
+    fleet = Fleet(spark, os.path.join(data_dir, "odd"))
+    land = scratch_dir + "/land"
+    fleet.hist.repartition(3).write.parquet(land + "/hist.parquet")
+    fleet.audiencias.repartition(2).write.parquet(land + "/audiencias.parquet")
+    got = activity.daily_counts(spark, land, scratch_dir + "/daily")
+    assert normalized(got.collect()) == normalized(batch_activity.daily_activity(fleet.hist).collect())
+    assert activity.dedup_hist(spark, land, scratch_dir + "/dedup").count() == fleet.hist.distinct().count()
+    latest = activity.latest_activity(spark, land, scratch_dir + "/latest")
+    assert latest.count() == fleet.hist.select("db").union(fleet.audiencias.select("db")).distinct().count()
+    windows = activity.hearing_windows(spark, land, scratch_dir + "/windows")
+    assert windows.agg(F.sum("hearings")).first()[0] == (
+        fleet.audiencias.where("created_at is not null").select("db", "audiid").distinct().count())
+
+
 def test_stale_alerts_raise_once_per_spell(spark, data_dir, scratch_dir):
     fleet = Fleet(spark, os.path.join(data_dir, "sf0.001"))
     land, root = scratch_dir + "/land", scratch_dir + "/alerts"
     _land(fleet.hist, land, "hist", 1)
     _land(fleet.audiencias, land, "audiencias", 1)
-    first = activity.stale_alerts(spark, land, fleet.small("db_catalog"), root)
-    again = activity.stale_alerts(spark, land, fleet.small("db_catalog"), root)
+    first = activity.stale_alerts(spark, land, fleet.small("db_catalog"), root, "2026-12-07")
+    again = activity.stale_alerts(spark, land, fleet.small("db_catalog"), root, "2026-12-07")
+    calendar = batch_freshness.freshness_calendar(fleet.hist, fleet.audiencias, fleet.small("db_catalog"),
+                                                  "2026-12-07", "2026-12-07")
+    assert {r.db for r in first.collect()} == {r.db for r in calendar.where("not is_fresh").collect()}
     names = [r.db for r in first.collect()]
     assert len(names) == len(set(names)) and "saeempty" in names and "ogaempty" in names
     assert again.count() == first.count()
