@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
+TEXTS_AT_ONCE = 500
 # A word is a run of characters other than ASCII white space.
 SPACES = " \t\n\x0b\x0c\r"
 WORD = f"[^{SPACES}]+"
@@ -26,6 +27,15 @@ def with_row(documents: DataFrame, *columns: str) -> DataFrame:
     return documents.select(*columns, F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"))
 
 
+def few_at_once(documents: DataFrame) -> DataFrame:
+    """``documents``, of which the session from now on hands a few hundred at a
+    time to Python: texts are long, and workers share an executor's memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = documents.sparkSession.conf
+    conf.set(key, min(int(conf.get(key)), TEXTS_AT_ONCE) if int(conf.get(key)) > 0 else TEXTS_AT_ONCE)
+    return documents
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder beside the shared checkpoints and read
     it back, so later steps neither recompute it nor depend on executors that

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from .common import read
+from .common import few_at_once, read
 
 # Known licence sentences by identifier, as the public licence texts have them.
 SENTENCES = {
@@ -141,7 +141,7 @@ def licence_matches(documents: DataFrame, sentences: dict[str, str] = SENTENCES,
                  if text for match in licences_in(text, index, rules)],
                 columns=["doc_id", "licence", "sentences", "start", "end"]).astype({"doc_id": "Int64"})
 
-    return documents.select("doc_id", "text").mapInPandas(scan, MATCH_SCHEMA)
+    return few_at_once(documents).select("doc_id", "text").mapInPandas(scan, MATCH_SCHEMA)
 
 
 def licence_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from .common import read, stored, whole_groups, with_row
+from .common import few_at_once, read, stored, whole_groups, with_row
 from .words import gram_hashes, mix, word_hashes
 
 GRAM = 5
@@ -145,7 +145,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         return pd.Series([of(t) for t in texts], dtype=object)
 
     text = F.coalesce("text", F.lit(""))
-    sketches = stored(documents.select("doc_id", _text_key(text).alias("copy"),
+    sketches = stored(few_at_once(documents).select("doc_id", _text_key(text).alias("copy"),
                                        F.pandas_udf(bands, "array<bigint>")(text).alias("bands")), "sketches")
     texts = stored(sketches.groupBy("copy").agg(F.min("doc_id").alias("kept_id"), F.first("bands").alias("bands")),
                    "texts")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import SPACES, read, stored, whole_groups
+from .common import SPACES, few_at_once, read, stored, whole_groups
 from .words import gram_hashes, word_hashes
 
 SEED_WORDS = 5
@@ -147,7 +147,7 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, iden
     and short texts have no passages.  Rows equal in doc_id and text are one
     document; rows without an id are documents with a NULL doc_id.
     """
-    texts = documents.where(F.col("text").isNotNull()).select(
+    texts = few_at_once(documents).where(F.col("text").isNotNull()).select(
         F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

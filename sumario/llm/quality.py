@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read, with_row
+from .common import few_at_once, read, with_row
 
 # Most rows that the classifiers are fitted on; all documents are scored.
 LABELLED_ROWS = 4000
@@ -160,7 +160,7 @@ def scored(documents: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM
     everything is kept.  Repeated rows score alike.  An extra column named like
     an added one is replaced.
     """
-    documents = documents.drop("content_score", "page_score", "score", "keep")
+    documents = few_at_once(documents).drop("content_score", "page_score", "score", "keep")
     rows = _training_rows(documents, labels, seed)
     known = rows["quality"].dropna()
     if known.iloc[::4].nunique() < 2 or known.drop(known.index[::4]).nunique() < 2:

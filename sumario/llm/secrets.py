@@ -10,7 +10,6 @@ such as one for long hexadecimal numbers, searches every document.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,10 +17,10 @@ from re import _constants as syntax
 from re import _parser as parser
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read, stored, with_row
+from .common import few_at_once, read, stored, with_row
 
 
 @dataclass(frozen=True)
@@ -153,6 +152,27 @@ def secrets_in(text: str, rules: list[tuple[Rule, re.Pattern]]) -> list[tuple[in
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
+def _ruled(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Add ``_rules`` to ``documents``: the numbers of the rules to search with."""
+    open_rules = F.array(*[F.lit(n) for n, rule in enumerate(rules) if not trigram_query(rule.pattern)])
+    found = stored(candidates(documents, rules), "secret-candidates").withColumnRenamed("rules", "_rules")
+    every = F.array(*[F.lit(n) for n in range(len(rules))])
+    none = F.array().cast("array<int>")
+    return documents.join(found, "doc_id", "left").withColumn(
+        "_rules", F.when(F.col("doc_id").isNull(), every)
+        .otherwise(F.array_sort(F.array_union(open_rules.cast("array<int>"), F.coalesce("_rules", none)))))
+
+
+def _search(rules: tuple[Rule, ...], each):
+    """A function of texts and rule numbers that gives ``each(text, secrets)``."""
+    def scan(texts: pd.Series, listed: pd.Series) -> pd.Series:
+        compiled = [(rule, re.compile(rule.pattern, rule.flags)) for rule in rules]
+        return pd.Series([None if text is None else each(text, secrets_in(text, [compiled[n] for n in numbers]))
+                          for text, numbers in zip(texts, listed)], dtype=object)
+
+    return scan
+
+
 def secret_spans(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``secrets`` to ``documents`` (doc_id, text, ...): an array of
     (start, end, kind), in code points, end exclusive.
@@ -161,41 +181,28 @@ def secret_spans(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     hold no secrets.  A row without an id has no place in the index, so all
     rules search it.
     """
-    open_rules = [n for n, rule in enumerate(rules) if not trigram_query(rule.pattern)]
-    every = list(range(len(rules)))
+    kind = "array<struct<start:bigint,end:bigint,kind:string>>"
+    spans = F.pandas_udf(_search(rules, lambda text, found: [
+        {"start": start, "end": end, "kind": kind} for start, end, kind in found]), kind)
+    return (_ruled(few_at_once(documents), rules)
+            .withColumn("secrets", F.coalesce(spans("text", "_rules"), F.array().cast(kind))).drop("_rules"))
 
-    def scan(texts: pd.Series, listed: pd.Series) -> pd.Series:
-        compiled = [(rule, re.compile(rule.pattern, rule.flags)) for rule in rules]
-        return pd.Series([
-            [{"start": s, "end": e, "kind": k} for s, e, k in
-             secrets_in(text, [compiled[n] for n in sorted({*open_rules, *numbers})])] if text else []
-            for text, numbers in zip(texts, listed)], dtype=object)
 
-    spans = F.pandas_udf(scan, "array<struct<start:bigint,end:bigint,kind:string>>")
-    found = stored(candidates(documents, rules), "secret-candidates")
-    listed = (F.when(F.col("doc_id").isNull(), F.array(*map(F.lit, every)))
-              .otherwise(F.coalesce("_rules", F.array().cast("array<int>"))))
-    return (documents.join(found.withColumnRenamed("rules", "_rules"), "doc_id", "left")
-            .withColumn("secrets", spans("text", listed)).drop("_rules"))
+def _masked(text: str, found: list[tuple[int, int, str]]) -> str:
+    parts, at = [], 0
+    for start, end, kind in found:
+        if start >= at:
+            parts += [text[at:start], f"[{kind}]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
 
 
-def redacted(documents: DataFrame) -> DataFrame:
+def redacted(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``documents`` with each secret replaced by its kind in brackets; where
     secrets overlap, one mark stands for all of them."""
-    def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for text, found in zip(texts, spans):
-            parts, at = [], 0
-            for span in found:
-                if span["start"] >= at:
-                    parts += [text[at:span["start"]], f"[{span['kind']}]"]
-                at = max(at, span["end"])
-            out.append("".join([*parts, text[at:]]) if parts else text)
-        return pd.Series(out, dtype=object)
-
-    masked = F.pandas_udf(mask, "string")("text", "secrets")
-    return (secret_spans(with_row(documents, "doc_id", "text"))
-            .select(F.col("_row").withField("text", masked).alias("_row")).select("_row.*"))
+    masked = F.pandas_udf(_search(rules, _masked), "string")
+    return (_ruled(few_at_once(with_row(documents, "doc_id", "text")), rules)
+            .select(F.col("_row").withField("text", masked("text", "_rules")).alias("_row")).select("_row.*"))
 
 
 def secret_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,14 +210,12 @@ def secret_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     their spans, and all spans as text."""
     base = [rule.kind for rule in BASE_RULES]
 
-    def told(spans: pd.Series) -> pd.DataFrame:
-        rows = []
-        for found in spans:
-            texts = [(s["kind"], f"{s['kind']}:{s['start']}:{s['end']}") for s in found]
-            digest = hashlib.sha256(",".join(t for kind, t in texts if kind in base).encode()).hexdigest()
-            rows.append([*(sum(kind == b for kind, _ in texts) for b in base), digest, ",".join(t for _, t in texts)])
-        return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
-
-    digest = F.pandas_udf(told, "n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
-    return (secret_spans(read(spark, source_dir, "documents").select("doc_id", "text"))
-            .select("doc_id", digest("secrets").alias("d")).select("doc_id", "d.*"))
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(base))), 256)
+    found = secret_spans(read(spark, source_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *map(count, base), digest.alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
