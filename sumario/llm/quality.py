@@ -61,13 +61,14 @@ def page_features(text: str, lang: str | None, source: str | None) -> np.ndarray
 def fit(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:
     """Weights of a logistic regression, the last for the constant, by Newton's
     method."""
-    rows = np.column_stack([features, np.ones(len(features))])
+    rows = np.column_stack([features, np.ones(len(features), dtype=features.dtype)])
     weights, ridge = np.zeros(rows.shape[1]), np.eye(rows.shape[1]) * penalty
     ridge[-1, -1] = 1e-6
     for _ in range(12):
         chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
         slope = rows.T @ (labels - chance) - ridge @ weights
-        step = np.linalg.solve((rows * (chance * (1 - chance))[:, None]).T @ rows + ridge, slope)
+        spread = np.sqrt(chance * (1 - chance)).astype(rows.dtype)[:, None] * rows
+        step = np.linalg.solve(spread.T @ spread + ridge, slope)
         weights += step
         if np.abs(step).max() < 1e-4:
             break
@@ -126,6 +127,11 @@ def co_train(content: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds:
     return views
 
 
+def _matrix(rows: pd.Series) -> np.ndarray:
+    """Features that came as bytes, which take the driver a fraction of lists."""
+    return np.frombuffer(b"".join(rows), dtype=np.float32).reshape(len(rows), -1)
+
+
 def _training_rows(documents: DataFrame, labels: DataFrame, seed: int) -> pd.DataFrame:
     """Features of a bounded, seeded choice of labelled and other documents."""
     drawn = F.xxhash64(F.lit(seed), "doc_id")
@@ -139,14 +145,16 @@ def _training_rows(documents: DataFrame, labels: DataFrame, seed: int) -> pd.Dat
         for batch in batches:
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "quality": batch["quality"],
-                "content": [content_features(t) for t in batch["text"]],
-                "page": [page_features(*row) for row in zip(batch["text"], batch["lang"], batch["source"])]})
+                "content": [content_features(t).tobytes() for t in batch["text"]],
+                "page": [page_features(*row).tobytes() for row in zip(batch["text"], batch["lang"], batch["source"])]})
 
     # At most LABELLED_ROWS + POOL_ROWS ids.
     return (documents.join(F.broadcast(chosen), "doc_id").where("text is not null")
             .select("doc_id", "quality", "text", "lang", "source")
-            .mapInPandas(scan, "doc_id bigint, quality double, content array<float>, page array<float>")
-            .toPandas().drop_duplicates("doc_id").sort_values("doc_id"))
+            .mapInPandas(scan, "doc_id bigint, quality double, content binary, page binary")
+            .toPandas().drop_duplicates("doc_id").sort_values("doc_id")
+            # In no order, so that any part of the rows is like the rest.
+            .sample(frac=1, random_state=seed))
 
 
 def scored(documents: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, seed: int = 3) -> DataFrame:
@@ -166,7 +174,7 @@ def scored(documents: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM
     if known.iloc[::4].nunique() < 2 or known.drop(known.index[::4]).nunique() < 2:
         empty = F.lit(None).cast("double")
         return documents.withColumns({"content_score": empty, "page_score": empty, "score": empty, "keep": F.lit(True)})
-    content, page = co_train(np.stack(rows["content"]), np.stack(rows["page"]), rows["quality"].to_numpy())
+    content, page = co_train(_matrix(rows.pop("content")), _matrix(rows.pop("page")), rows["quality"].to_numpy())
 
     def score(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.DataFrame:
         logits = np.array([(content.score(content_features(text)), page.score(page_features(text, lang, source)))
