@@ -24,6 +24,8 @@ DIRECTIONS = 8
 CONFIDENCE = 0.95
 NEAREST = 5
 _LEAF = 64
+# Leaves opened in one step; each step costs more than the points in a leaf.
+_OPENED = 8
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -60,11 +62,11 @@ class KdTree:
         reach = (gaps ** 2).sum(axis=1)
         order = np.argsort(reach, kind="stable")
         held, distances = np.empty(0, dtype=np.int64), np.empty(0)
-        for place in range(0, len(order), 2):
-            opened = np.concatenate([self.leaves[leaf] for leaf in order[place:place + 2]])
+        for place in range(0, len(order), _OPENED):
+            opened = np.concatenate([self.leaves[leaf] for leaf in order[place:place + _OPENED]])
             held = np.concatenate([held, opened])
             distances = np.concatenate([distances, ((self.points[opened] - point) ** 2).sum(axis=1)])
-            safe = distances <= (reach[order[place + 2]] if place + 2 < len(order) else np.inf)
+            safe = distances <= (reach[order[place + _OPENED]] if place + _OPENED < len(order) else np.inf)
             if safe.any():
                 ready = np.flatnonzero(safe)[np.argsort(distances[safe], kind="stable")]
                 yield held[ready], distances[ready]
