@@ -36,10 +36,6 @@ def text_to_date(col) -> Column:
     return F.when(is_text_date(c), F.try_to_date(c, TEXT_DATE_PATTERN))
 
 
-def date_to_text(col) -> Column:
-    return F.date_format(_c(col), TEXT_DATE_PATTERN)
-
-
 def year_text(col) -> Column:
     """First four characters of a text date, as stored."""
     return F.left(_c(col), F.lit(4))

@@ -104,6 +104,27 @@ def _changes_data(sql: str) -> bool:
                or a == "update" and "set" in words for a, b in zip(words, [*words[1:], ""]))
 
 
+def without_schema(sql: str, schema: str = "public") -> str:
+    """Drop ``schema`` before table names, in code only: the tables of the
+    database at hand have no schema here."""
+    mask = _code_mask(sql)
+    named = re.compile(rf"""(?<![\w."])(?:{schema}|"{schema}")\s*\.\s*(?=[\w"])""", re.IGNORECASE)
+
+    def drop(m: re.Match) -> str:
+        quoted = sql[m.start()] == '"'
+        is_code = (m.start() == 0 or mask[m.start() - 1]) if quoted else mask[m.start()]
+        return "" if is_code else m.group()
+
+    return named.sub(drop, sql)
+
+
+def naming_database(sql: str, function: str) -> str:
+    """Call ``function`` where the code asks for ``current_database()``."""
+    mask = _code_mask(sql)
+    return re.sub(r"(?<![\w.])current_database(?=\s*\()",
+                  lambda m: function if mask[m.start()] else m.group(), sql, flags=re.IGNORECASE)
+
+
 def as_subquery(sql: str) -> str:
     """Wrap a query so that only a query can parse; the newline keeps a
     trailing line comment from swallowing the closing parenthesis."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import (is_text_date, is_weekend, iso_weekday, next_weekday,
+from ..functions.dates import (as_date, is_text_date, is_weekend, iso_weekday, next_weekday,
                                previous_weekday, text_to_date, weekdays_before)
 
 
@@ -65,6 +65,34 @@ def activity_gaps(hist: DataFrame, min_weekdays: int = 5) -> DataFrame:
                        previous_weekday("_next").alias("gap_end"), "weekdays")
 
 
+def activity_anomalies(hist: DataFrame, as_of, min_expected: int = 10, weeks: int = 8) -> DataFrame:
+    """Weeks with less than half or more than twice the rows expected, which is
+    the median of the ``weeks`` before.
+
+    A database's weeks run without gaps from its first one to the last that
+    ended before ``as_of``.  Rows are counted per week first, so the windows
+    over a database are bounded by the calendar.
+    """
+    monday = F.trunc("day", "week")
+    counts = _used_days(hist).groupBy("db", monday.alias("week_start")).agg(F.count(F.lit(1)).alias("rows"))
+    last = F.date_sub(F.trunc(F.lit(as_date(as_of)), "week"), 7)
+    order = Window.partitionBy("db").orderBy("week_start")
+    # Each week also stands for the empty ones up to the next with rows.
+    upto = F.least(F.coalesce(F.date_sub(F.lead("week_start").over(order), 7), last), last)
+    filled = (counts.where(F.col("week_start") <= last).withColumn("_upto", upto)
+              .select("db", "rows", F.posexplode(F.expr("sequence(week_start, _upto, interval 7 days)"))
+                      .alias("_empty", "week_start"))
+              .withColumn("rows", F.when(F.col("_empty") == 0, F.col("rows")).otherwise(0)))
+    earlier = F.array_sort(F.collect_list("rows").over(order.rowsBetween(-weeks, -1)))
+    middle = (F.get("_earlier", F.lit((weeks - 1) // 2)) + F.get("_earlier", F.lit(weeks // 2))) / 2
+    judged = (filled.withColumn("_earlier", earlier).where(F.size("_earlier") == weeks)
+              .withColumn("expected", middle).where(F.col("expected") >= min_expected))
+    kind = (F.when(F.col("rows") * 2 < F.col("expected"), "low")
+             .when(F.col("rows") > F.col("expected") * 2, "high"))
+    return (judged.withColumn("kind", kind).where("kind is not null")
+            .select("db", "week_start", "rows", "expected", "kind"))
+
+
 def case_activity_summary(hist: DataFrame, juzg: DataFrame) -> DataFrame:
     """Per case: distinct entries, first and last valid day, distinct units."""
     labelled = (hist.select("db", "causid", "histid", "juzgid", "febo")
@@ -74,7 +102,8 @@ def case_activity_summary(hist: DataFrame, juzg: DataFrame) -> DataFrame:
     return (labelled.groupBy("db", "causid")
             .agg(F.countDistinct("histid").alias("entries"),
                  F.min(day).alias("first_day"), F.max(day).alias("last_day"),
-                 F.countDistinct("_unit").alias("units")))
+                 # A case meets few units; a second distinct count would copy every row.
+                 F.size(F.collect_set("_unit")).cast("long").alias("units")))
 
 
 def busiest_cases(hist: DataFrame, top: int = 10) -> DataFrame:
@@ -153,19 +182,14 @@ def hearings_per_case(audiencias: DataFrame) -> DataFrame:
 def hearings_by_type(audiencias: DataFrame) -> DataFrame:
     """Distinct hearings per database and harmonized hearing type.
 
-    Type labels differ in case and spacing; the normal form is computed once
-    per distinct label and joined back, so no Python runs per hearing row.
-    A NULL type forms its own group.
+    Type labels differ in case and spacing.  Hearings are counted per label as
+    stored; only those few counts are normalized and summed, since the copies
+    of a hearing share one type.  A NULL type forms its own group.
     """
     from ..functions.text import normal_form
 
-    types = (audiencias.select("tipo").where(F.col("tipo").isNotNull()).distinct()
-             .withColumn("tipo_normal", normal_form("tipo")))
-    # The distinct labels come from the hearings themselves, so their number
-    # is not known in advance: no broadcast hint; adaptive execution turns the
-    # join into a broadcast once the distinct labels turn out small.
-    labelled = audiencias.join(types, "tipo", "left")
-    return (labelled.groupBy("db", "tipo_normal")
+    counts = (audiencias.groupBy("db", "tipo")
+              .agg(F.countDistinct("audiid").alias("hearings"), F.count(F.lit(1)).alias("rows")))
+    return (counts.withColumn("tipo_normal", normal_form("tipo")).groupBy("db", "tipo_normal")
             .agg(F.sort_array(F.collect_set("tipo")).alias("labels"),
-                 F.countDistinct("audiid").alias("hearings"),
-                 F.count(F.lit(1)).alias("rows")))
+                 F.sum("hearings").alias("hearings"), F.sum("rows").alias("rows")))

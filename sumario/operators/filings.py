@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import (cutover_label, four_month_period, is_text_date,
+from ..functions.dates import (as_date, cutover_label, four_month_period, is_text_date,
                                text_to_date, year_text)
 from ..functions.scope import in_report
 from ..functions.text import normal_form
@@ -30,9 +30,6 @@ EXCLUDED_UNIT_PATTERN = "%fisc%"
 # First year reported; compared with the text date as text, which pushes down.
 FIRST_YEAR = "2019"
 
-REJECT_REASONS = ("unknown_db", "excluded_db", "missing_unit", "duplicate_key",
-                  "bad_cutover")
-
 REPORT_KEYS = ["db", "unidad", "anio", "cuatrimestre", "tipo_escrito", "estado", "sistema"]
 
 
@@ -147,12 +144,6 @@ def daily_filings(hist, ties, esta, juzg, accepted) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("total")))
 
 
-def roll_up_daily(daily: DataFrame) -> DataFrame:
-    """Sum daily filings to the report's periods (equals ``filings_report``)."""
-    return (daily.withColumn("febo", F.col("dia")).transform(_periods)
-                 .groupBy(*REPORT_KEYS).agg(F.sum("total").cast("long").alias("total")))
-
-
 def cutover_before_after(hist, ties, esta, juzg, accepted) -> DataFrame:
     """Per requested unit and system: filings, first and last day, active days."""
     rows = requested_filings(hist, ties, esta, juzg, accepted)
@@ -294,36 +285,53 @@ def filings_trend(hist, ties, juzg, catalog) -> DataFrame:
     return fit.select("db", "unidad", F.col("n").alias("months"), "slope", "intercept")
 
 
-def filings_forecast(hist, ties, juzg, catalog) -> DataFrame:
-    """Next four-month period's incoming filings per unit.
+def period_number(day) -> F.Column:
+    """Four-month periods counted from the first one of 2019."""
+    return (F.year(day) - TREND_START_YEAR) * 3 + F.floor((F.month(day) - 1) / 4).cast("int")
 
-    Fits a least-squares line over the unit's four-month totals from the first
-    period of 2019 through the latest period its database reports (empty
-    periods count as zero) and reads it one period ahead, floored at zero.
-    Also returns the last period's total and the mean of the same period in
-    earlier years, a seasonal check on the line.
-    """
+
+def _period_names(number: F.Column) -> list[F.Column]:
+    return [(F.lit(TREND_START_YEAR) + F.floor(number / 3)).cast("string").alias("anio"),
+            ((number % 3) + 1).cast("string").alias("cuatrimestre")]
+
+
+def _forecast(hist, ties, juzg, catalog, last: F.Column, target: F.Column) -> DataFrame:
+    """Per unit with filings up to period ``last``: the line through all its
+    periods up to ``last``, read at ``target`` and floored at zero, with the
+    filings in ``last`` and in ``target``, and the mean of the target's season."""
     rows = fleet_filings(hist, ties, juzg, catalog).where(is_text_date("febo"))
-    day = text_to_date("febo")
-    period = (F.year(day) - TREND_START_YEAR) * 3 + four_month_period("febo").cast("int") - 1
-    series = (rows.groupBy("db", "unidad", period.alias("x"))
-                  .agg(F.count(F.lit(1)).alias("y")))
-    # One pass over the history: the database's latest period comes from a
-    # window over its non-empty (unit, period) points, and the last total and
-    # seasonal mean are conditional aggregates of the same grouping as the fit.
-    series = series.withColumn("db_last", F.max("x").over(Window.partitionBy("db")))
-    at_last = F.col("x") == F.col("db_last")
-    same_period = (F.col("db_last") + 1 - F.col("x")) % 3 == 0
-    out = _zero_filled_ols(series, ["db", "unidad", "db_last"], F.col("db_last"), extra={
-        "last_total": F.sum(F.when(at_last, F.col("y"))),
-        "seasonal_mean": F.avg(F.when(same_period, F.col("y")))})
-    nxt = F.col("db_last") + 1
-    line = F.coalesce(F.col("intercept") + F.col("slope") * nxt, F.col("intercept"))
-    return out.select(
-        "db", "unidad",
-        (F.lit(TREND_START_YEAR) + F.floor(nxt / 3)).cast("string").alias("anio"),
-        ((nxt % 3) + 1).cast("string").alias("cuatrimestre"),
-        F.col("n").alias("periods"),
-        F.coalesce(F.col("last_total"), F.lit(0)).cast("long").alias("last_total"),
-        F.coalesce(F.col("seasonal_mean"), F.lit(0.0)).alias("seasonal_mean"),
-        F.greatest(line, F.lit(0.0)).alias("forecast"))
+    series = (rows.groupBy("db", "unidad", period_number(text_to_date("febo")).alias("x"))
+              .agg(F.count(F.lit(1)).alias("n")).where(F.col("x") <= target)
+              # The target and what lies between it and ``last`` stay out of the fit.
+              .withColumn("y", F.when(F.col("x") <= last, F.col("n"))))
+    fit = _zero_filled_ols(series, ["db", "unidad"], last, extra={
+        "fitted": F.count("y"),
+        "last_total": F.coalesce(F.sum(F.when(F.col("x") == last, F.col("n"))), F.lit(0)),
+        "actual": F.coalesce(F.sum(F.when(F.col("x") == target, F.col("n"))), F.lit(0)),
+        "seasonal_mean": F.coalesce(F.avg(F.when((target - F.col("x")) % 3 == 0, F.col("y"))), F.lit(0.0))})
+    line = F.coalesce(F.col("intercept") + F.col("slope") * target, F.col("intercept"))
+    return fit.where("fitted > 0").withColumn("forecast", F.greatest(line, F.lit(0.0)))
+
+
+def filings_forecast(hist, ties, juzg, catalog, as_of) -> DataFrame:
+    """Incoming filings per unit in the four-month period after that of ``as_of``.
+
+    Fits a least-squares line over the unit's totals from the first period of
+    2019 through the last one complete before ``as_of``; periods without
+    filings count as zero.  Later filings, future dates included, change
+    nothing.  Also returns the last complete period's total and the mean of
+    the same season in earlier years, a check on the line.
+    """
+    current = period_number(F.lit(as_date(as_of)))
+    out = _forecast(hist, ties, juzg, catalog, current - 1, current + 1)
+    return out.select("db", "unidad", *_period_names(current + 1), F.col("n").alias("periods"),
+                      "last_total", "seasonal_mean", "forecast")
+
+
+def filings_forecast_backtest(hist, ties, juzg, catalog, as_of) -> DataFrame:
+    """The forecast's error per unit in the last period complete before
+    ``as_of``, which is held out of the fit."""
+    held = period_number(F.lit(as_date(as_of))) - 1
+    out = _forecast(hist, ties, juzg, catalog, held - 1, held)
+    return out.select("db", "unidad", *_period_names(held), "actual", "forecast",
+                      (F.col("forecast") - F.col("actual")).alias("error"))

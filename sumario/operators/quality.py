@@ -20,55 +20,56 @@ DATE_COLUMNS = ("febo", "fepf", "fefi")
 
 def date_quality(hist: DataFrame, as_of) -> DataFrame:
     """Per database and date column: NULL, empty, malformed, future and valid
-    values.  Each value is in exactly one class; ``rows`` is their sum."""
+    values.  Each value is in exactly one class; ``rows`` is their sum.  All
+    columns are counted in one pass; only the counts are turned into rows."""
     day = F.lit(as_date(as_of))
-    long = hist.select("db", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in DATE_COLUMNS
-    ])).alias("p")).select("db", "p.column_name", "p.v")
-    v = F.col("v")
-    valid = is_text_date(v)
-    parsed = text_to_date(v)
-    return (long.groupBy("db", "column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(v.isNull(), 1)).alias("null_count"),
-        F.count(F.when(v == "", 1)).alias("empty_count"),
-        F.count(F.when(v.isNotNull() & (v != "") & ~valid, 1)).alias("malformed_count"),
-        F.count(F.when(valid & (parsed > day), 1)).alias("future_count"),
-        F.count(F.when(valid & (parsed <= day), 1)).alias("valid_count")))
+
+    def classes(c: str) -> dict:
+        v, valid, parsed = F.col(c), is_text_date(c), text_to_date(c)
+        return {"null_count": v.isNull(), "empty_count": v == "",
+                "malformed_count": v.isNotNull() & (v != "") & ~valid,
+                "future_count": valid & (parsed > day), "valid_count": valid & (parsed <= day)}
+
+    counts = hist.groupBy("db").agg(F.count(F.lit(1)).alias("rows"), *[
+        F.struct(F.lit(c).alias("column_name"), *[F.count_if(test).alias(name) for name, test in classes(c).items()])
+        .alias(c) for c in DATE_COLUMNS])
+    return (counts.select("db", "rows", F.explode(F.array(*DATE_COLUMNS)).alias("c"))
+            .select("db", "c.column_name", "rows", *[f"c.{name}" for name in classes("febo")]))
 
 
 def orphan_references(hist: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Per database and id column: NULL ids, rows whose id has no lookup row in
     the same database, and the number of such distinct ids.
 
-    ``lookups`` maps 'juzg', 'ties' and 'esta' to their tables.  Each lookup
-    contributes its distinct (db, id) keys to one left join.
+    ``lookups`` maps 'juzg', 'ties' and 'esta' to their tables.  Rows are
+    counted per combination of ids first, so only those counts are turned into
+    rows and meet the lookups.
     """
-    flagged = hist.select("db", *LOOKUPS.values())
-    for table, id_col in LOOKUPS.items():
-        keys = (lookups[table].select("db", id_col).distinct()
-                .withColumn(f"_has_{id_col}", F.lit(True)))
-        flagged = flagged.join(keys, ["db", id_col], "left")
-    parts = []
-    for id_col in LOOKUPS.values():
-        orphan = F.col(id_col).isNotNull() & F.col(f"_has_{id_col}").isNull()
-        parts.append(F.struct(F.lit(id_col).alias("id_column"), F.col(id_col).alias("id"),
-                              orphan.alias("orphan")))
-    long = flagged.select("db", F.explode(F.array(*parts)).alias("p")).select(
-        "db", "p.id_column", "p.id", "p.orphan")
-    return (long.groupBy("db", "id_column").agg(
-        F.count(F.when(F.col("id").isNull(), 1)).alias("null_ids"),
-        F.count(F.when(F.col("orphan"), 1)).alias("orphan_rows"),
-        F.countDistinct(F.when(F.col("orphan"), F.col("id"))).alias("orphan_ids")))
+    counts = hist.groupBy("db", *LOOKUPS.values()).agg(F.count(F.lit(1)).alias("_n"))
+    ids = (counts.select("db", "_n", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("id_column"), F.col(c).alias("id")) for c in LOOKUPS.values()])).alias("p"))
+        .groupBy("db", "p.id_column", "p.id").agg(F.sum("_n").alias("_n")))
+    known = reduce(DataFrame.unionByName, [
+        lookups[table].select("db", F.lit(c).alias("id_column"), F.col(c).alias("id"))
+        for table, c in LOOKUPS.items()]).distinct().withColumn("_known", F.lit(True))
+    orphan = F.col("id").isNotNull() & F.col("_known").isNull()
+    none = F.lit(0).cast("long")
+    return (ids.join(known, ["db", "id_column", "id"], "left").groupBy("db", "id_column").agg(
+        F.sum(F.when(F.col("id").isNull(), F.col("_n")).otherwise(none)).alias("null_ids"),
+        F.sum(F.when(orphan, F.col("_n")).otherwise(none)).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_ids")))
+
+
+ROW_IDS = {"hist": "histid", "audiencias": "audiid"}
 
 
 def repeated_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table and database: rows, distinct rows (all columns, NULL equal to
-    NULL) and extra copies.  Rows are grouped by every column first, which
-    spreads a busy database over many keys."""
+    """Per table and database: rows, distinct rows and extra copies.  Rows with
+    the same id in a database are copies, so only the ids are shuffled, and a
+    busy database is spread over many of them."""
     parts = []
     for name, df in tables.items():
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        copies = df.groupBy("db", ROW_IDS[name]).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(copies.groupBy("db").agg(
             F.sum("_n").cast("long").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"))

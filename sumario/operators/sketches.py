@@ -5,9 +5,8 @@
   stored sketches can be unioned later into fleet-wide figures.  At
   ``lg_k = 16`` the relative standard error is about 0.4%, and small groups are
   kept as exact coupon lists, so counts up to a few hundred come out exact.
-* Lag quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna style
-  summary): the returned value is one of the data's values and its rank is
-  within ``rows / accuracy`` of the exact rank.
+* Lag quantiles come from the counts per database and lag, a table so small that
+  they are exact.
 * Frequent cases are counted exactly per (db, causid) with map-side partial
   aggregation and compared with each database's row count, which meets any
   stated error bound trivially.
@@ -19,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import bounded_broadcast
-from .activity import filing_lags
+from .activity import filing_lag_stats
 
 HLL_LG_K = 16
-QUANTILE_ACCURACY = 1000
 
 
 def distinct_cases_approx(hist: DataFrame, juzg: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -35,34 +33,17 @@ def distinct_cases_approx(hist: DataFrame, juzg: DataFrame, lg_k: int = HLL_LG_K
                  .cast("double").alias("cases_approx")))
 
 
-def case_sketches(hist: DataFrame, juzg: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Mergeable distinct-case sketches per (db, unidad), for storage."""
-    labelled = (hist.select("db", "juzgid", "causid")
-                .join(juzg.select("db", "juzgid", F.col("dscr").alias("unidad")),
-                      ["db", "juzgid"], "left"))
-    return labelled.groupBy("db", "unidad").agg(F.hll_sketch_agg("causid", lg_k).alias("sketch"))
-
-
-def fleet_cases_from_sketches(sketches: DataFrame) -> DataFrame:
-    """Distinct cases per unit label across databases, from stored sketches."""
-    return (sketches.groupBy("unidad")
-            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("cases_approx")))
-
-
-def filing_lag_quantiles_approx(hist: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
-    out = filing_lags(hist).groupBy("db").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
-    return out.select("db", "rows", F.col("_q")[0].cast("int").alias("p50_days"),
-                      F.col("_q")[1].cast("int").alias("p90_days"))
+def filing_lag_quantiles_approx(hist: DataFrame) -> DataFrame:
+    """Median and 90th-percentile lag, from the counts per database and lag."""
+    return filing_lag_stats(hist).select("db", "rows", "p50_days", "p90_days")
 
 
 def frequent_cases_approx(hist: DataFrame, share: float = 0.01) -> DataFrame:
     """Cases holding at least ``share`` of their database's history rows."""
     per_case = hist.groupBy("db", "causid").agg(F.count(F.lit(1)).alias("rows_approx"))
-    # Database totals from the per-case counts: the history is scanned once
-    # (the per-case exchange is reused) and one row per database is joined.
-    per_db = per_case.groupBy("db").agg(F.sum("rows_approx").alias("_n"))
-    return (per_case.join(per_db, "db")
+    per_db = hist.groupBy("db").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per database of the server, however many rows they hold.
+    return (per_case.join(F.broadcast(per_db), "db")
             .where(F.col("rows_approx") >= F.col("_n") * F.lit(share))
             .select("db", "causid", "rows_approx"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import filings as op
 from ..sources.tables import Fleet
+from . import defaults
 
 
 def _accepted(f: Fleet) -> DataFrame:
@@ -81,6 +82,11 @@ def filings_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return op.filings_trend(f.hist, f.small("ties"), f.small("juzg"), f.small("db_catalog"))
 
 
-def filings_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def filings_forecast_job(spark: SparkSession, source_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     f = Fleet(spark, source_dir)
-    return op.filings_forecast(f.hist, f.small("ties"), f.small("juzg"), f.small("db_catalog"))
+    return op.filings_forecast(f.hist, f.small("ties"), f.small("juzg"), f.small("db_catalog"), as_of)
+
+
+def filings_forecast_backtest_job(spark: SparkSession, source_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+    f = Fleet(spark, source_dir)
+    return op.filings_forecast_backtest(f.hist, f.small("ties"), f.small("juzg"), f.small("db_catalog"), as_of)

@@ -35,7 +35,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType())])
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -74,7 +74,7 @@ def load_fleet_snapshot(fleet: Fleet, lake_root: str,
     logged = f"{log_path}/*"
     real = fleet.real_databases
     all_dbs = names(real)
-    log = _read_or_none(spark, logged, LOG_SCHEMA)
+    log = read_or_none(spark, logged, LOG_SCHEMA)
     deliveries = {t: delivery_of(spark, table_path(fleet.source_dir, t)) for t in tables}
     last = Window.partitionBy("table_name").orderBy(F.desc("loaded_at"), F.desc("run_id"))
     # Only what was loaded since the table last changed is still there.
@@ -94,7 +94,7 @@ def load_fleet_snapshot(fleet: Fleet, lake_root: str,
         (rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
          .partitionBy("db").parquet(target))
-        loaded = _read_or_none(spark, target, SCHEMAS[table])
+        loaded = read_or_none(spark, target, SCHEMAS[table])
         counts = (loaded.where(F.col("db").isin(pending)).groupBy("db")
                   .agg(F.count(F.lit(1)).alias("row_count")))
         entries = (real.where(F.col("db").isin(pending)).join(counts, "db", "left")
@@ -110,7 +110,7 @@ def load_fleet_snapshot(fleet: Fleet, lake_root: str,
     # The tables are independent: load a few at once.
     with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_LOADS) as pool:
         list(pool.map(load, tables))
-    log = _read_or_none(spark, logged, LOG_SCHEMA)
+    log = read_or_none(spark, logged, LOG_SCHEMA)
     if log is None:
         log = spark.createDataFrame([], LOG_SCHEMA)
     latest = Window.partitionBy("db", "table_name").orderBy(F.col("loaded_at").desc(),

@@ -12,19 +12,24 @@ driver; result rows stay on the executors.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.sqltext import as_subquery, is_single_query
+from ..functions.sqltext import as_subquery, is_single_query, naming_database, without_schema
 from ..operators.common import names, real_databases
-from ..session import run_dir
+from ..session import job_dir, run_dir
 from ..sources.csv_files import write_counted_csvs, write_csv
 from ..sources.folders import merge_by_name
 from ..sources.paths import path_component
-from ..sources.tables import FLEET_TABLES, Fleet, bounded_broadcast
+from ..sources.tables import FLEET_TABLES, SCHEMAS, Fleet, bounded_broadcast
 from . import defaults
+from .lake import load_fleet_snapshot
+
+# Stands for current_database() in user SQL; Spark's own can't be replaced.
+DATABASE_FUNCTION = "database_at_hand"
 
 INDEX_SCHEMA = T.StructType([
     T.StructField("nombre", T.StringType()), T.StructField("db", T.StringType()),
@@ -48,15 +53,30 @@ def sql_session(tables: dict[str, DataFrame], db: str | None = None) -> SparkSes
         passing = f"{name}_{uuid.uuid4().hex}"
         df.createGlobalTempView(passing)
         table = own.table(f"global_temp.{passing}")
-        (table if db is None else table.where(F.col("db") == F.lit(db))).createTempView(name)
+        table.createTempView(name)
         own.catalog.dropGlobalTempView(passing)
+    name_database(own, "current_database()")
+    if db is not None:
+        limit_to(own, {name: own.table(name) for name in tables}, db)
     return own
 
 
+def name_database(session: SparkSession, value: str) -> None:
+    session.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {DATABASE_FUNCTION}() RETURNS STRING RETURN {value}")
+
+
+def limit_to(session: SparkSession, tables: dict[str, DataFrame], db: str) -> None:
+    """Let the names of ``tables`` in ``session`` mean the rows of ``db``, and
+    ``current_database()`` its name.  Queries made before keep their meaning."""
+    for name, table in tables.items():
+        table.where(F.col("db") == F.lit(db)).createOrReplaceTempView(name)
+    name_database(session, "'" + db.replace("'", "''") + "'")
+
+
 def run_query(session: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
     """The result of one query, with a result name used again numbered from its
     second use, so that any result can be stored."""
-    result = session.sql(as_subquery(sql), args=args)
+    result = session.sql(as_subquery(naming_database(without_schema(sql), DATABASE_FUNCTION)), args=args)
     taken, names_ = set(), []
     for name in result.columns:
         unique, number = name, 1
@@ -76,6 +96,26 @@ def scoped_query(spark: SparkSession, tables: dict[str, DataFrame], db: str, sql
     return run_query(sql_session(tables, db), sql, args)
 
 
+def fleet_query(tables: dict[str, DataFrame], databases: list[str], sql: str) -> DataFrame:
+    """Run one read-only query on each of ``databases``, as if it stood alone,
+    and merge the results.
+
+    Each database reads its own rows only: with tables partitioned by ``db``,
+    all of them together read the fleet once.  An empty list gives the columns
+    of the query and no rows.
+    """
+    if not is_single_query(sql):
+        raise ValueError("only one read-only query may run on the fleet")
+    session = sql_session(tables)
+    whole = {name: session.table(name) for name in tables}
+    results = []
+    for db in databases or [""]:
+        limit_to(session, whole, db)
+        results.append(run_query(session, sql))
+    merged = reduce(DataFrame.union, results)
+    return merged if databases else merged.limit(0)
+
+
 def manifest_status(manifest: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each manifest row with the first check it fails, or NULL when it may
     run: missing query, missing name, unknown database, duplicate name."""
@@ -182,3 +222,13 @@ def scoped_query_job(spark: SparkSession, source_dir: str, db: str = defaults.SC
     if db not in names(f.real_databases):
         raise ValueError(f"{db!r} is not a database of the fleet")
     return scoped_query(spark, _fleet_tables(f), db, sql)
+
+
+def fleet_query_job(spark: SparkSession, source_dir: str, sql: str = defaults.FLEET_SQL) -> DataFrame:
+    """Run ``sql`` on every database of the fleet, over the lake partitioned by
+    database, which is loaded first where the folder's tables changed."""
+    f = Fleet(spark, source_dir)
+    lake = job_dir(spark, "fleet_snapshot_load", source_dir)
+    load_fleet_snapshot(f, lake)
+    tables = {name: spark.read.schema(SCHEMAS[name]).parquet(f"{lake}/{name}") for name in FLEET_TABLES}
+    return fleet_query(tables, names(f.real_databases), sql)

@@ -26,6 +26,11 @@ def activity_gaps_job(spark: SparkSession, source_dir: str,
     return activity.activity_gaps(Fleet(spark, source_dir).hist, min_weekdays)
 
 
+def activity_anomalies_job(spark: SparkSession, source_dir: str, as_of=defaults.AS_OF,
+                           min_expected: int = defaults.MIN_EXPECTED_ROWS) -> DataFrame:
+    return activity.activity_anomalies(Fleet(spark, source_dir).hist, as_of, min_expected)
+
+
 def case_activity_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Fleet(spark, source_dir)
     return activity.case_activity_summary(f.hist, f.small("juzg"))

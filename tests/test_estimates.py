@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sumario.functions.dates import is_text_date
 from sumario.operators import activity, filings, sketches
 from sumario.sources.tables import Fleet
 
@@ -77,33 +78,28 @@ def test_frequent_cases_bounds(fleet):
         assert abs(approx - per_case[key]) <= 0.001 * per_db[key[0]]
 
 
-def test_forecast_matches_brute_force_fit(spark, fleet):
-    """The forecast's line equals a numpy least-squares fit over the
-    zero-filled four-month series of each unit."""
-    from sumario.functions.dates import four_month_period, is_text_date, text_to_date
-    got = filings.filings_forecast(fleet.hist, fleet.small("ties"), fleet.small("juzg"),
-                                   fleet.small("db_catalog")).collect()
-    rows = (filings.fleet_filings(fleet.hist, fleet.small("ties"), fleet.small("juzg"),
-                                  fleet.small("db_catalog"))
-            .where(is_text_date("febo"))
-            .select("db", "unidad", ((F.year(text_to_date("febo")) - 2019) * 3
-                                     + four_month_period("febo").cast("int") - 1).alias("x"))
-            .groupBy("db", "unidad", "x").count().collect())
-    series, last = {}, {}
-    for r in rows:
-        series.setdefault((r.db, r.unidad), {})[r.x] = r["count"]
-        last[r.db] = max(last.get(r.db, -1), r.x)
-    assert len(got) == len(series)
+def test_forecast_matches_brute_force_fit(fleet):
+    """The forecast's line equals a numpy least-squares fit over the complete
+    periods before the day, empty ones counting as zero."""
+    tables = (fleet.hist, fleet.small("ties"), fleet.small("juzg"), fleet.small("db_catalog"))
+    series = {}
+    for r in filings.fleet_filings(*tables).where(is_text_date("febo")).select("db", "unidad", "febo").collect():
+        x = (int(r.febo[:4]) - 2019) * 3 + (int(r.febo[4:6]) - 1) // 4
+        # 2026-12-07 lies in period 23, so 22 is the last complete one.
+        if x <= 22:
+            series.setdefault((r.db, r.unidad), np.zeros(23))[x] += 1
+    got = filings.filings_forecast(*tables, "2026-12-07").collect()
+    assert {(r.db, r.unidad) for r in got} == set(series)
     for r in got:
-        points = series[(r.db, r.unidad)]
-        xs = np.arange(last[r.db] + 1)
-        ys = np.array([points.get(x, 0) for x in xs], dtype=float)
-        nxt = last[r.db] + 1
-        if len(xs) > 1:
-            slope, intercept = np.polyfit(xs, ys, 1)
-            want = max(intercept + slope * nxt, 0.0)
-        else:
-            want = max(ys[0], 0.0)
-        assert r.periods == len(xs)
-        assert math.isclose(r.forecast, want, rel_tol=1e-6, abs_tol=1e-6)
-        assert r.anio == str(2019 + nxt // 3) and r.cuatrimestre == str(nxt % 3 + 1)
+        slope, intercept = np.polyfit(np.arange(23), series[r.db, r.unidad], 1)
+        assert math.isclose(r.forecast, max(intercept + slope * 24, 0), rel_tol=1e-6, abs_tol=1e-6)
+        assert (r.anio, r.cuatrimestre, r.periods) == ("2027", "1", 23)
+        assert r.last_total == series[r.db, r.unidad][22]
+
+
+def test_later_filings_do_not_change_the_forecast(fleet):
+    lookups = (fleet.small("ties"), fleet.small("juzg"), fleet.small("db_catalog"))
+    moved = fleet.hist.unionByName(fleet.hist.where("db = 'saeciv'").withColumn("febo", F.lit("29990101")))
+    plain, with_future = (sorted(map(tuple, filings.filings_forecast(h, *lookups, "2026-12-07").collect()))
+                          for h in (fleet.hist, moved))
+    assert plain == with_future

@@ -114,3 +114,10 @@ def test_single_query(sql, single):
 def test_subquery_wrapping_keeps_trailing_comment_out(spark):
     wrapped = sqltext.as_subquery("SELECT 1 AS a -- trailing")
     assert spark.sql(wrapped).first().a == 1
+
+
+def test_schema_is_dropped_before_table_names_only():
+    from sumario.functions.sqltext import without_schema
+    assert without_schema("""select 'public.x' from public."HIST" h, "public".juzg""") == \
+        """select 'public.x' from "HIST" h, juzg"""
+    assert without_schema("select republic.x, a.public.y -- public.z") == "select republic.x, a.public.y -- public.z"

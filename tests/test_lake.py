@@ -8,8 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from sumario.operators import snapshots
-from sumario.plans import lake
-from sumario.sources.tables import Fleet
+from sumario.plans import lake, refresh
+from sumario.sources.tables import SCHEMAS, Fleet
 
 
 def _rows(df):
@@ -85,3 +85,22 @@ def test_changed_delivery_is_loaded_again(spark, data_dir, scratch_dir):
     assert sum(n for (_, table), n in counts.items() if table == "hist") == counts["saeciv", "hist"] == 50
     assert spark.read.parquet(scratch_dir + "/lake/hist").count() == 50
     assert spark.read.parquet(scratch_dir + "/lake/juzg").inputFiles() == before
+
+
+def test_refresh_follows_the_delivery(spark, scratch_dir):
+    schema, root = SCHEMAS["juzg"], scratch_dir + "/lake"
+    databases = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "db string")
+
+    def load(*rows):
+        report = refresh.refresh_lake({"juzg": spark.createDataFrame(rows, schema)}, databases, root).collect()
+        held = refresh.read_current(spark, root, "juzg", schema).collect()
+        assert sorted(map(str, held)) == sorted(map(str, spark.createDataFrame(rows, schema).collect()))
+        return {r.db: (r.status, r.rows_before, r.rows_after) for r in report}
+
+    load(("a", 1, "x"), ("a", 1, "x"), ("b", 1, None), ("c", 1, "x"))
+    # One copy less, the same rows, and no rows any more.
+    assert load(("a", 1, "x"), ("b", 1, None)) == {
+        "a": ("reloaded", 2, 1), "b": ("unchanged", 1, 1), "c": ("reloaded", 1, 0), "d": ("unchanged", 0, 0)}
+    # A load that stopped before it was logged is never read.
+    spark.createDataFrame([("a", 9, "half")], schema).write.partitionBy("db").parquet(root + "/juzg/stopped")
+    assert {s for s, _, _ in load(("a", 1, "x"), ("b", 1, None)).values()} == {"unchanged"}

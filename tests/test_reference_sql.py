@@ -8,20 +8,20 @@ import os
 import pytest
 
 from sumario.operators.sql import available, reference_sql
-from sumario.plans import (bundle, defaults, filings, freshness, labels, lake, manifest,
+from sumario.plans import (bundle, cases, defaults, filings, freshness, labels, lake, manifest,
                            profiles, snapshots, streaming)
 
 from .compare import assert_same, duckdb_with_tables
 
 # The delivering jobs come first, so that a report delivered as a bundle is
 # checked as delivered.
-PLAN_MODULES = (bundle, filings, freshness, profiles, snapshots, labels, lake, manifest,
+PLAN_MODULES = (bundle, cases, filings, freshness, profiles, snapshots, labels, lake, manifest,
                 streaming)
 
 PARAMS = dict(as_of=defaults.AS_OF, from_day=defaults.CALENDAR_FROM,
               to_day=defaults.CALENDAR_TO, min_weekdays=defaults.MIN_GAP_WEEKDAYS,
               text=defaults.MATCH_TEXT, max_distance=defaults.LABEL_MAX_DISTANCE,
-              scoped_db=defaults.SCOPED_DB)
+              scoped_db=defaults.SCOPED_DB, min_expected=defaults.MIN_EXPECTED_ROWS)
 
 
 def job(name):
