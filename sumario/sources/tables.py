@@ -64,18 +64,18 @@ class Fleet:
     """The tables of one folder, read lazily and at most once per instance.
 
     ``small(name)`` returns a lookup or control table marked for broadcast once
-    its row count has been checked against ``broadcast_rows``; a table above
+    its size has been checked against ``broadcast_bytes``; a table above
     the bound is returned unmarked and joins against it shuffle instead.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str,
-                 broadcast_rows: int | None = None):
+                 broadcast_bytes: int | None = None):
         from ..session import ensure_checkpoint_dir
 
         ensure_checkpoint_dir(spark)
         self.spark = spark
         self.source_dir = source_dir
-        self.broadcast_rows = BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
+        self.broadcast_bytes = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
         self._tables: dict[str, DataFrame] = {}
         self._small: dict[str, DataFrame] = {}
 
@@ -86,7 +86,7 @@ class Fleet:
 
     def small(self, name: str) -> DataFrame:
         if name not in self._small:
-            self._small[name] = bounded_broadcast(self.table(name), self.broadcast_rows)
+            self._small[name] = bounded_broadcast(self.table(name), self.broadcast_bytes)
         return self._small[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -102,25 +102,17 @@ class Fleet:
 
 
 # Largest lookup or control table shipped whole to every executor.
-BROADCAST_ROWS = 2_000_000
-_ROW_COUNTS: dict[tuple, int] = {}
+BROADCAST_BYTES = 100_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its values take at most ``max_bytes``.
 
-    The count is an action on the small side only (for a plain Parquet table
-    it reads only file footers).  It is remembered per input files and plan,
-    so jobs over the same files count once.  Above the bound the frame is
+    They are measured each time, by an action on the small side only, so a
+    table that has grown since is noticed.  Above the bound the frame is
     returned as it is and the planner falls back to a shuffle join.
     """
-    files = tuple(sorted(df.inputFiles()))
-    key = (files, df.semanticHash()) if files else None
-    rows = _ROW_COUNTS.get(key) if key else None
-    if rows is None:
-        rows = df.count()
-        if key:
-            _ROW_COUNTS[key] = rows
-    if rows <= max_rows:
-        return F.broadcast(df)
-    return df
+    # Text by its length, and eight bytes a value for numbers and offsets.
+    row = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns),
+              F.lit(8 * len(df.columns))).cast("long")
+    return F.broadcast(df) if (df.agg(F.sum(row)).first()[0] or 0) <= max_bytes else df

@@ -121,3 +121,15 @@ def test_schema_is_dropped_before_table_names_only():
     assert without_schema("""select 'public.x' from public."HIST" h, "public".juzg""") == \
         """select 'public.x' from "HIST" h, juzg"""
     assert without_schema("select republic.x, a.public.y -- public.z") == "select republic.x, a.public.y -- public.z"
+
+
+def test_broadcast_is_bounded_by_bytes(spark):
+    from pyspark.sql import functions as F
+    from sumario.sources.tables import bounded_broadcast
+
+    def hinted(width):
+        small = spark.range(10).select("id", F.repeat(F.lit("x"), F.lit(width)).alias("wide"))
+        plan = bounded_broadcast(small, max_bytes=1000)._jdf.queryExecution().logical().toString()
+        return "broadcast" in plan
+
+    assert hinted(10) and not hinted(1000)
