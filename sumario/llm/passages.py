@@ -27,6 +27,8 @@ LEAST_WORDS = 50
 IDENTITY = 0.8
 GAP_COST = 0.05
 WIDEST_GAP = 100
+# More unequal words than this between two seeds can end a passage.
+WIDEST_CHANGE = 8
 
 
 def seeds_of(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -89,11 +91,7 @@ def _chained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if end - start < 2:
                 continue
             xs, ys = columns["place"][start:end].tolist(), columns["other_place"][start:end].tolist()
-            kept, covered = [], -1
-            for chain in sorted(chains(xs, ys), key=lambda c: (xs[c[0]], -len(c))):
-                if xs[chain[-1]] > covered:
-                    covered = xs[chain[-1]]
-                    kept.append(chain)
+            kept = sorted(chains(xs, ys), key=lambda c: (-len(c), xs[c[0]]))
             out.append((columns["doc"][start], columns["other"][start],
                         [[xs[m] for m in chain] for chain in kept], [[ys[m] for m in chain] for chain in kept]))
         yield pd.DataFrame(out, columns=["doc", "other", "xs", "ys"])
@@ -127,14 +125,34 @@ def _grown(a: list[str], b: list[str]) -> tuple[int, int]:
     return best
 
 
-def align(a: list[str], b: list[str], xs: list[int], ys: list[int]) -> tuple[int, int, int, int, int]:
-    """(start and end in ``a``, start and end in ``b``, equal words) of the
-    passage around a chain of seeds."""
-    left, left_same = _grown(a[:xs[0]][::-1], b[:ys[0]][::-1])
-    right, right_same = _grown(a[xs[-1]:], b[ys[-1]:])
-    same = left_same + right_same + sum(
-        _common(a[x:next_x], b[y:next_y]) for x, next_x, y, next_y in zip(xs, xs[1:], ys, ys[1:]))
-    return xs[0] - left, xs[-1] + right, ys[0] - left, ys[-1] + right, same
+def passages_around(a: list[str], b: list[str], xs: list[int], ys: list[int], least_words: int = LEAST_WORDS,
+                    identity: float = IDENTITY) -> list[tuple[int, int, int, int, int]]:
+    """(start and end in ``a``, start and end in ``b``, equal words) of each
+    passage along a chain of seeds.
+
+    A chain can run from one passage into the next, so it is cut at stretches
+    that are mostly unequal, and where it is least alike if it fails as a whole.
+    """
+    same = [_common(a[x:next_x], b[y:next_y]) for x, next_x, y, next_y in zip(xs, xs[1:], ys, ys[1:])]
+    unequal = [max(next_x - x, next_y - y) - alike for x, next_x, y, next_y, alike in zip(xs, xs[1:], ys, ys[1:], same)]
+    cuts = [0, *(i for i, (alike, other) in enumerate(zip(same, unequal), 1)
+                 if other > WIDEST_CHANGE and other > alike - SEED_WORDS), len(xs)]
+    found, left = [], list(zip(cuts, cuts[1:]))
+    while left:
+        first, end = left.pop()
+        last = end - 1
+        before, before_same = _grown(a[:xs[first]][::-1], b[:ys[first]][::-1])
+        after, after_same = _grown(a[xs[last]:], b[ys[last]:])
+        x, end_x, y, end_y = xs[first] - before, xs[last] + after, ys[first] - before, ys[last] + after
+        equal = before_same + after_same + sum(same[first:last])
+        if end_x - x < least_words:
+            continue
+        if equal >= identity * max(end_x - x, end_y - y):
+            found.append((x, end_x, y, end_y, equal))
+        elif first < last:
+            cut = max(range(first, last), key=unequal.__getitem__) + 1
+            left += [(first, cut), (cut, end)]
+    return found
 
 
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, identity: float = IDENTITY) -> DataFrame:
@@ -188,16 +206,18 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, iden
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
-                a, b, done = row.a.split(" "), row.b.split(" "), 0
+                a, b = row.a.split(" "), row.b.split(" ")
+                done = np.zeros(len(a), dtype=bool)
                 for xs, ys in zip(row.xs, row.ys):
-                    if xs[-1] < done:
+                    xs, ys = xs - row.x0, ys - row.y0
+                    if done[xs].all():
                         continue
-                    start, end, other_start, other_end, same = align(
-                        a, b, [int(x) - row.x0 for x in xs], [int(y) - row.y0 for y in ys])
-                    if end - start >= least_words and same >= identity * max(end - start, other_end - other_start):
-                        done = end + row.x0
-                        out.append((row.doc_id, start + row.x0, done, row.other_doc_id,
-                                    other_start + row.y0, other_end + row.y0, same))
+                    for start, end, other_start, other_end, same in passages_around(
+                            a, b, xs.tolist(), ys.tolist(), least_words, identity):
+                        if not done[start:end].all():
+                            done[start:end] = True
+                            out.append((row.doc_id, start + row.x0, end + row.x0, row.other_doc_id,
+                                        other_start + row.y0, other_end + row.y0, same))
             yield pd.DataFrame(out, columns=["doc_id", "start_word", "end_word", "other_doc_id", "other_start",
                                              "other_end", "equal_words"]).astype({"doc_id": "Int64", "other_doc_id": "Int64"})
 

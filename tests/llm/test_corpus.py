@@ -128,6 +128,25 @@ def test_repeated_passages_are_found_in_every_holder(documents):
     assert all(r.end_word - r.start_word >= 50 for r in rows)
 
 
+def _tied_pages(spark, pages: list[list[str]]) -> list:
+    rows = [(i, " ".join(words)) for i, words in enumerate(pages)]
+    return passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+
+
+def test_two_passages_with_other_words_between(spark):
+    rng = random.Random(6)
+    pages = []
+    for gap in (20, 40, 70, 90) * 5:
+        header, footer = _words(rng, 60), _words(rng, 60)
+        pages += [header + _words(rng, gap) + footer for _ in range(2)]
+    found = {}
+    for r in _tied_pages(spark, pages):
+        found.setdefault(r.doc_id // 2, []).append((r.start_word, r.end_word))
+    for number, gap in enumerate((20, 40, 70, 90) * 5):
+        (start, end), (later, last) = sorted(found[number])
+        assert start == 0 and 60 <= end <= 62 and 58 + gap <= later <= 60 + gap and last == 120 + gap
+
+
 def test_chains_prefer_order_and_small_gaps():
     assert sorted(map(len, passages.chains([0, 10, 20, 21], [5, 15, 25, 2]))) == [1, 3]
 
