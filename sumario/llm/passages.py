@@ -1,8 +1,11 @@
 """Find passages that repeat across documents, edits included.
 
 Some k-mers of each text, chosen by their hash so that equal passages choose
-equal ones, are its seeds.  Each seed is joined to its first holder, so a
-passage in n documents gives n matches and not all pairs.  The matches between
+equal ones, are its seeds.  Each seed is tied to its first holder, and to the
+first of those holders where the words after it are the same too, for a short
+and a long run of words.  So documents that share a long passage meet, even if
+others hold its parts, and a passage in n documents gives a few times n matches
+and not all pairs.  The matches between
 two documents are chained: both positions must rise, and gaps cost.  The best
 predecessor of a match comes from a Fenwick tree of prefix maxima.  Chains are
 then aligned on the words themselves and grown at both ends.
@@ -24,21 +27,62 @@ SEED_WORDS = 5
 # Of this many k-mers in a row, the one with the least hash is a seed.
 WINDOW = 12
 LEAST_WORDS = 50
+SHORT_RUN = 16
 IDENTITY = 0.8
 GAP_COST = 0.05
 WIDEST_GAP = 100
 # More unequal words than this between two seeds can end a passage.
 WIDEST_CHANGE = 8
+# Seeds are handed on in pieces of about this many.
+SEEDS_AT_ONCE = 1_000_000
+_SEED_TYPES = {"seeds": np.uint64, "docs": np.int64, "places": np.uint32, "short_runs": np.uint32, "long_runs": np.uint32}
 
 
-def seeds_of(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and word positions of the seeds of a text."""
-    grams = gram_hashes(word_hashes(text), SEED_WORDS)
+def seeds_of(text: str, least_words: int = LEAST_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and word positions of the seeds of a text, and short hashes of
+    the short and the long run of words that each one starts."""
+    words = word_hashes(text)
+    grams = gram_hashes(words, SEED_WORDS)
     if len(grams) < WINDOW:
-        return grams[:0], np.empty(0, dtype=np.int64)
+        return grams[:0], np.empty(0, dtype=np.uint32), *[np.empty(0, dtype=np.uint32)] * 2
     windows = np.lib.stride_tricks.sliding_window_view(grams, WINDOW)
     places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return grams[places], places
+    # A passage of the least length has a seed that starts a long run in it.
+    runs = [gram_hashes(np.concatenate([words, np.zeros(size - 1, dtype=np.uint64)]), size)[places].astype(np.uint32)
+            for size in (SHORT_RUN, max(least_words - WINDOW + 1, SHORT_RUN))]
+    return grams[places], places.astype(np.uint32), *runs
+
+
+def _packed(found: list[tuple[np.ndarray, ...]], ranges: int) -> pd.DataFrame:
+    """Seeds as bytes, in one row for each range of their hashes."""
+    columns = [np.concatenate(column) for column in zip(*found)]
+    at = (columns[0] % np.uint64(ranges)).astype(np.int64)
+    order = np.argsort(at, kind="stable")
+    columns, at = [column[order] for column in columns], at[order]
+    starts = np.flatnonzero(np.diff(at, prepend=-1))
+    return pd.DataFrame({"range": at[starts]} | {
+        name: [part.tobytes() for part in np.split(column, starts[1:])] for name, column in zip(_SEED_TYPES, columns)})
+
+
+def ties(seeds: np.ndarray, docs: np.ndarray, places: np.ndarray, *runs: np.ndarray) -> pd.DataFrame:
+    """Each seed with its place in the first document that holds it, and in the
+    first that holds it with the same run of words, for each kind of run."""
+    order = np.argsort(seeds)
+    sorted_seeds = seeds[order]
+    same = sorted_seeds[1:] == sorted_seeds[:-1]
+    shared = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+    seeds, docs, places = seeds[shared], docs[shared], places[shared]
+    out = []
+    for run in (np.zeros(len(shared), dtype=np.uint32), *(run[shared] for run in runs)):
+        order = np.lexsort((places, docs, run, seeds))
+        s, r = seeds[order], run[order]
+        new = np.concatenate([[True], (s[1:] != s[:-1]) | (r[1:] != r[:-1])])[:len(s)]
+        first = order[np.maximum.accumulate(np.where(new, np.arange(len(s)), 0))]
+        other = docs[order] != docs[first]
+        order, first = order[other], first[other]
+        out.append(pd.DataFrame({"doc": docs[order], "place": places[order].astype(np.int32),
+                                 "other": docs[first], "other_place": places[first].astype(np.int32)}))
+    return pd.concat(out, ignore_index=True).drop_duplicates()
 
 
 def chains(xs: list[int], ys: list[int], weight: float = SEED_WORDS, gap_cost: float = GAP_COST) -> list[list[int]]:
@@ -159,7 +203,8 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, iden
     """Passages of ``documents`` (doc_id, text, ...) that another one holds too.
 
     Each row ties a passage, in words from ``start_word`` to ``end_word``
-    (exclusive), to the same one in the document that holds its seeds first.
+    (exclusive), to the same one in a document that holds its seeds, or longer
+    runs of its words, first.
     Passages have at least ``least_words`` words, of which a share of
     ``identity`` is equal.  Every holder but the first has a row.  NULL, empty
     and short texts have no passages.  Rows equal in doc_id and text are one
@@ -168,23 +213,34 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, iden
     texts = few_at_once(documents).where(F.col("text").isNotNull()).select(
         F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
 
+    # Several ranges for each task, so that tasks are about even.
+    ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, count = [], 0
         for batch in batches:
-            found = [seeds_of(text) for text in batch["text"]]
-            counts = [len(places) for _, places in found]
-            if sum(counts):
-                yield pd.DataFrame({"seed": np.concatenate([hashes for hashes, _ in found]).view(np.int64),
-                                    "doc": np.repeat(batch["doc"].to_numpy(), counts),
-                                    "place": np.concatenate([places for _, places in found])})
-
-    seeds = stored(texts.select("doc", "text").mapInPandas(scan, "seed bigint, doc bigint, place int"), "seeds")
-    # Stored, so that the join deals out both sides anew and can split the
-    # matches of a seed that very many documents hold.
-    firsts = stored(seeds.groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last"))
-                    .where("first.doc != last").select("seed", F.col("first.doc").alias("other"),
-                                                       F.col("first.place").alias("other_place")), "first-holders")
-    matches = (seeds.join(firsts, "seed").where("doc != other")
-               .select(F.xxhash64("doc", "other").alias("pair"), "doc", "place", "other", "other_place").distinct())
+            for doc, text in zip(batch["doc"].to_numpy(), batch["text"]):
+                seeds, *rest = seeds_of(text, least_words)
+                if len(seeds):
+                    found.append((seeds, np.full(len(seeds), doc), *rest))
+                    count += len(seeds)
+                if count >= SEEDS_AT_ONCE:
+                    yield _packed(found, ranges)
+                    found, count = [], 0
+        if found:
+            yield _packed(found, ranges)
+
+    def tied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(batches, "range"):
+            for _, rows in frame.groupby("range"):
+                found = ties(*(np.frombuffer(b"".join(rows[name]), dtype=kind) for name, kind in _SEED_TYPES.items()))
+                for start in range(0, len(found), SEEDS_AT_ONCE):
+                    yield found.iloc[start:start + SEEDS_AT_ONCE]
+
+    seeds = texts.select("doc", "text").mapInPandas(scan, "range bigint, " + ", ".join(f"{name} binary" for name in _SEED_TYPES))
+    matches = (seeds.repartition("range").sortWithinPartitions("range")
+               .mapInPandas(tied, "doc bigint, place int, other bigint, other_place int")
+               .withColumn("pair", F.xxhash64("doc", "other")))
     found = stored(matches.repartition("pair").sortWithinPartitions("pair", "place", "other_place")
                    .mapInPandas(_chained, "doc bigint, other bigint, xs array<array<int>>, ys array<array<int>>"), "chains")
 

@@ -147,6 +147,16 @@ def test_two_passages_with_other_words_between(spark):
         assert start == 0 and 60 <= end <= 62 and 58 + gap <= later <= 60 + gap and last == 120 + gap
 
 
+def test_passage_whose_parts_stand_in_other_texts(spark):
+    rng = random.Random(7)
+    pages = []
+    for _ in range(12):
+        parts = [_words(rng, 40) for _ in range(2)]
+        pages += [_words(rng, 60) + words + _words(rng, 60) for words in (*parts, parts[0] + parts[1], parts[0] + parts[1])]
+    assert {frozenset((r.doc_id, r.other_doc_id)) for r in _tied_pages(spark, pages)} == {
+        frozenset((i + 2, i + 3)) for i in range(0, len(pages), 4)}
+
+
 def test_chains_prefer_order_and_small_gaps():
     assert sorted(map(len, passages.chains([0, 10, 20, 21], [5, 15, 25, 2]))) == [1, 3]
 
