@@ -25,7 +25,7 @@ from .words import gram_hashes, word_hashes
 
 SEED_WORDS = 5
 # Of this many k-mers in a row, the one with the least hash is a seed.
-WINDOW = 12
+WINDOW = 5
 LEAST_WORDS = 50
 SHORT_RUN = 16
 IDENTITY = 0.8
@@ -33,6 +33,8 @@ GAP_COST = 0.05
 WIDEST_GAP = 100
 # More unequal words than this between two seeds can end a passage.
 WIDEST_CHANGE = 8
+# At the ends of a passage, an unequal word outweighs so many equal ones.
+EDIT_COSTS = (1, 2)
 # Seeds are handed on in pieces of about this many.
 SEEDS_AT_ONCE = 1_000_000
 _SEED_TYPES = {"seeds": np.uint64, "docs": np.int64, "places": np.uint32, "short_runs": np.uint32, "long_runs": np.uint32}
@@ -131,9 +133,6 @@ def _chained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         starts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1], [True]]))
         columns = {c: frame[c].to_numpy() for c in ("doc", "other", "place", "other_place")}
         for start, end in zip(starts, starts[1:]):
-            # A passage of the least length holds several seeds.
-            if end - start < 2:
-                continue
             xs, ys = columns["place"][start:end].tolist(), columns["other_place"][start:end].tolist()
             kept = sorted(chains(xs, ys), key=lambda c: (-len(c), xs[c[0]]))
             out.append((columns["doc"][start], columns["other"][start],
@@ -155,16 +154,16 @@ def _common(a: list[str], b: list[str]) -> int:
     return row[-1]
 
 
-def _grown(a: list[str], b: list[str]) -> tuple[int, int]:
-    """How far two stretches run alike from their start, with few differences:
-    the length and the equal words in it."""
-    best, score, top, same = (0, 0), 0, 0, 0
+def _grown(a: list[str], b: list[str], cost: float) -> tuple[int, int]:
+    """How far two stretches run alike from their start, if an unequal word
+    outweighs ``cost`` equal ones: the length and the equal words in it."""
+    best, score, top, same = (0, 0), 0.0, 0.0, 0
     for at, (x, y) in enumerate(zip(a, b), 1):
         same += x == y
-        score += 1 if x == y else -3
+        score += 1 if x == y else -cost
         if score > top:
             best, top = (at, same), score
-        elif score < top - 9:
+        elif score < top - WIDEST_CHANGE * cost:
             break
     return best
 
@@ -185,13 +184,18 @@ def passages_around(a: list[str], b: list[str], xs: list[int], ys: list[int], le
     while left:
         first, end = left.pop()
         last = end - 1
-        before, before_same = _grown(a[:xs[first]][::-1], b[:ys[first]][::-1])
-        after, after_same = _grown(a[xs[last]:], b[ys[last]:])
-        x, end_x, y, end_y = xs[first] - before, xs[last] + after, ys[first] - before, ys[last] + after
-        equal = before_same + after_same + sum(same[first:last])
+        # Grown far at first; if that takes in too many changes, less far.
+        for cost in (*EDIT_COSTS, identity / max(1 - identity, 1e-3)):
+            before, before_same = _grown(a[:xs[first]][::-1], b[:ys[first]][::-1], cost)
+            after, after_same = _grown(a[xs[last]:], b[ys[last]:], cost)
+            x, end_x, y, end_y = xs[first] - before, xs[last] + after, ys[first] - before, ys[last] + after
+            equal = before_same + after_same + sum(same[first:last])
+            alike = equal >= identity * max(end_x - x, end_y - y)
+            if alike or end_x - x < least_words:
+                break
         if end_x - x < least_words:
             continue
-        if equal >= identity * max(end_x - x, end_y - y):
+        if alike:
             found.append((x, end_x, y, end_y, equal))
         elif first < last:
             cut = max(range(first, last), key=unequal.__getitem__) + 1

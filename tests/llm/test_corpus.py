@@ -157,6 +157,18 @@ def test_passage_whose_parts_stand_in_other_texts(spark):
         frozenset((i + 2, i + 3)) for i in range(0, len(pages), 4)}
 
 
+def test_edited_passages_are_found(spark):
+    rng = random.Random(8)
+    pages = []
+    for _ in range(60):
+        passage = _words(rng, 60)
+        # Ten words of 60 differ, so 0.83 of them are equal.
+        changed = set(rng.sample(range(60), 10))
+        edited = [_words(rng, 1)[0] + "k" if i in changed else word for i, word in enumerate(passage)]
+        pages += [_words(rng, 60) + words + _words(rng, 60) for words in (passage, edited)]
+    assert len({r.doc_id // 2 for r in _tied_pages(spark, pages)}) >= 54
+
+
 def test_chains_prefer_order_and_small_gaps():
     assert sorted(map(len, passages.chains([0, 10, 20, 21], [5, 15, 25, 2]))) == [1, 3]
 
