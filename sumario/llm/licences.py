@@ -4,7 +4,8 @@ A text is cut into sentences; each that is known, once normalised, becomes the
 identifier of a licence sentence.  A licence is a rule: an ordered sequence of
 identifiers.  Rules match on the sequence of the identifiers of a text, so
 line breaks, case, punctuation and spacing don't matter, and neither do
-sentences that no rule knows, such as names and years.
+sentences that no rule knows, such as names and years.  A ``*`` in a known
+sentence stands for any name.
 """
 
 from __future__ import annotations
@@ -44,7 +45,23 @@ SENTENCES = {
     "bsd-permit": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-endorse": "Neither the name of * nor the names of * contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "rights-reserved": "All rights reserved.",
+    "rights-reserved-by": "Copyright * all rights reserved.",
+    "lgpl-redistribute-2.1": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-redistribute-3": "This * is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl-redistribute-3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "cc0-waiver": "To the extent possible under law, * waived all copyright and related or neighboring rights to *",
+    "unlicense-release": "This is free and unencumbered software released into the public domain.",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "gpl-title-3": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "gpl-title-2": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "lgpl-title-3": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl-title-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "agpl-title-3": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "mpl-title": "Mozilla Public License Version 2.0",
+    "cc0-title": "CC0 1.0 Universal",
 }
 
 # Licences by the ordered sentences that state them; of two rules that match at
@@ -64,12 +81,29 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-4-notice"]), ("CC-BY-SA-4.0", ["cc-by-sa-4-long"]),
     ("BSD-2-Clause", ["bsd-permit", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-permit", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("LGPL-2.1-or-later", ["lgpl-redistribute-2.1"]), ("LGPL-3.0-or-later", ["lgpl-redistribute-3"]),
+    ("AGPL-3.0-or-later", ["agpl-redistribute-3"]), ("AGPL-3.0-or-later", ["agpl-redistribute-3", "gpl-warranty"]),
+    ("MPL-2.0", ["mpl-notice"]), ("CC0-1.0", ["cc0-waiver"]), ("Unlicense", ["unlicense-release"]),
+    # Whole licence texts; most end by showing the notice to put into a program.
+    ("Apache-2.0", ["apache-title"]), ("Apache-2.0", ["apache-title", "apache-header", "apache-comply", "apache-copy"]),
+    ("GPL-3.0-only", ["gpl-title-3"]), ("GPL-3.0-only", ["gpl-title-3", "gpl-redistribute-3", "gpl-warranty"]),
+    ("GPL-2.0-only", ["gpl-title-2"]), ("GPL-2.0-only", ["gpl-title-2", "gpl-redistribute-2", "gpl-warranty"]),
+    ("LGPL-3.0-only", ["lgpl-title-3"]),
+    ("LGPL-2.1-only", ["lgpl-title-2.1"]), ("LGPL-2.1-only", ["lgpl-title-2.1", "lgpl-redistribute-2.1"]),
+    ("AGPL-3.0-only", ["agpl-title-3"]), ("AGPL-3.0-only", ["agpl-title-3", "agpl-redistribute-3", "gpl-warranty"]),
+    ("MPL-2.0", ["mpl-title"]), ("MPL-2.0", ["mpl-title", "mpl-notice"]), ("CC0-1.0", ["cc0-title"]),
+    ("All-Rights-Reserved", ["rights-reserved"]), ("All-Rights-Reserved", ["rights-reserved-by"]),
 ]
+# BSD texts customarily start by reserving the rights that they then grant.
+RULES += [(licence, [reserved, *rule]) for licence, rule in RULES if licence.startswith("BSD")
+          for reserved in ("rights-reserved", "rights-reserved-by")]
 
 _WORDS = re.compile(r"[^\W_]+")
 # A sentence ends at its mark or at a line break; one that the line break only
 # wraps is put together again by joining neighbours.
 _PIECE = re.compile(r"[^\n.!?;:]+(?:[.!?;:](?!\s|$)[^\n.!?;:]*)*")
+# Most characters of a name in a sentence.
+_NAME = 120
 MATCH_SCHEMA = "doc_id bigint, licence string, sentences array<string>, start bigint, end bigint"
 
 
@@ -81,28 +115,37 @@ class SentenceIndex:
     """Known sentences by their normal form, cut into pieces as texts are."""
 
     def __init__(self, sentences: dict[str, str] = SENTENCES):
-        self.known = {" ".join(filter(None, (_normal(p.group()) for p in _PIECE.finditer(text)))): name
-                      for name, text in sentences.items()}
-        self.firsts = {text.split()[0] for text in self.known}
-        self.longest = max(map(len, self.known))
-        # Every known sentence holds one of these, so texts without them are done.
-        self.signs = re.compile("licen[sc]|permission|software|redistribut|copyright|program", re.IGNORECASE)
+        whole = {name: [_normal(part) for part in text.split("*")] for name, text in sentences.items()}
+        self.known = {parts[0]: name for name, parts in whole.items() if len(parts) == 1}
+        self.named: dict[str, list[tuple[re.Pattern, str]]] = {}
+        for name, parts in whole.items():
+            if len(parts) > 1:
+                pattern = f" .{{1,{_NAME}}}? ".join(map(re.escape, parts)).strip()
+                self.named.setdefault(parts[0].split()[0], []).append((re.compile(pattern), name))
+        self.firsts = {text.split()[0] for text in self.known} | set(self.named)
+        self.longest = max(len(" ".join(parts)) + _NAME * (len(parts) - 1) for parts in whole.values())
+        # A text without the longest word of any sentence holds none of them.
+        self.signs = {max(" ".join(parts).split(), key=len) for parts in whole.values()}
 
     def sequence(self, text: str) -> list[tuple[str, int, int]]:
         """The known sentences of ``text`` in order, with their code points."""
-        if not self.signs.search(text):
+        lower = text.lower()
+        if not any(sign in lower for sign in self.signs):
             return []
         pieces = [(n, p.start(), p.end()) for p in _PIECE.finditer(text) if (n := _normal(p.group()))]
         found, at = [], 0
         while at < len(pieces):
-            best, joined = None, ""
-            if pieces[at][0].split(" ", 1)[0] in self.firsts:
+            best, joined, first = None, "", pieces[at][0].split(" ", 1)[0]
+            if first in self.firsts:
                 for end in range(at, len(pieces)):
                     joined = f"{joined} {pieces[end][0]}".strip()
                     if len(joined) > self.longest:
                         break
                     if joined in self.known:
                         best = (self.known[joined], end)
+                    elif best is None:
+                        best = next(((name, end) for pattern, name in self.named.get(first, ())
+                                     if pattern.fullmatch(joined)), None)
             if best:
                 found.append((best[0], pieces[at][1], pieces[best[1]][2]))
                 at = best[1]

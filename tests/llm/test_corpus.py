@@ -235,13 +235,33 @@ def test_shards_are_even_and_edits_move_few_slots(spark):
 def test_licences_by_ordered_sentences(spark):
     mit = " ".join(licences.SENTENCES[s] for s in ("mit-grant", "mit-include", "mit-warranty"))
     wrapped = "Copyright 2020 A. Person\n\n" + re.sub(r"(.{50,60}) ", r"\1\n", mit)
-    bsd = [licences.SENTENCES[s] for s in ("bsd-permit", "bsd-source", "bsd-binary", "bsd-endorse")]
+    bsd = [licences.SENTENCES[s].replace("name of *", "name of the copyright holder").replace("of * contributors", "of its contributors")
+           for s in ("bsd-permit", "bsd-source", "bsd-binary", "bsd-endorse")]
     rows = [(1, wrapped), (2, "Text.\n" + "\n".join(bsd)), (3, "\n".join(bsd[:3])), (4, bsd[2] + bsd[0]), (5, None),
             (6, "no mark |\nReleased under the MIT License.\nmore"), (7, "")]
     got = licences.licence_matches(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r.doc_id, r.licence) for r in got) == [(1, "MIT"), (2, "BSD-3-Clause"), (3, "BSD-2-Clause"), (6, "MIT")]
 
 
+def test_licences_with_names_whole_texts_and_reserved_rights():
+    def found(text: str, sentences=licences.SENTENCES, rules=licences.RULES) -> list[str]:
+        return [match[0] for match in licences.licences_in(text, licences.SentenceIndex(sentences), rules)]
+
+    bsd = "\n".join(licences.SENTENCES[s] for s in ("bsd-permit", "bsd-source", "bsd-binary", "bsd-endorse"))
+    bsd = bsd.replace("name of *", "name of Example, Inc.").replace("of * contributors", "of its contributors")
+    assert found("Copyright 2020 Example, Inc. All rights reserved.\n" + bsd) == ["BSD-3-Clause"]
+    assert found("Some words.\nAll rights reserved.\nMore") == found("Copyright 2020 A. Person, all rights reserved") == ["All-Rights-Reserved"]
+    assert found("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy") == ["MPL-2.0"]
+    assert found("To the extent possible under law, A. Person has waived all copyright and related or neighboring rights to This Work.") == ["CC0-1.0"]
+    assert found("This is free and unencumbered software released into the public domain.") == ["Unlicense"]
+    for kind, licence in (("lgpl-redistribute-2.1", "LGPL-2.1-or-later"), ("agpl-redistribute-3", "AGPL-3.0-or-later")):
+        assert found(licences.SENTENCES[kind]) == [licence]
+    whole = "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nPreamble\n" + licences.SENTENCES["gpl-redistribute-3"]
+    assert found(whole + "\n" + licences.SENTENCES["gpl-warranty"]) == ["GPL-3.0-only"]
+    assert found("                 Apache License\n           Version 2.0, January 2004\n  http://www.apache.org/licenses/") == ["Apache-2.0"]
+    assert found("Take it, it is yours.", {"gift": "Take it, it is yours."}, [("Gift", ["gift"])]) == ["Gift"]
+
+
 def test_quality_on_held_out_documents(spark, documents):
     rng = random.Random(5)
 
