@@ -19,12 +19,12 @@ QUERY_BLOCK = 1024
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], pd.DataFrame]
 
 
-def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
-    """(vec_id, vector) of the vectors that are neither NULL nor empty and hold
-    only finite components, in double precision."""
+def usable(vectors: DataFrame, *keep: str, column: str = "embedding") -> DataFrame:
+    """(vec_id, vector) and the columns to ``keep`` of the vectors that are
+    neither NULL nor empty and hold only finite components, in double precision."""
     finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     return (vectors.where(F.col("vec_id").isNotNull() & (F.size(column) > 0) & finite)
-            .select("vec_id", F.col(column).cast("array<double>").alias("vector")))
+            .select("vec_id", F.col(column).cast("array<double>").alias("vector"), *keep))
 
 
 def _matrix(rows: pd.Series, width: int) -> np.ndarray:
