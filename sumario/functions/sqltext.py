@@ -14,45 +14,25 @@ import re
 QUERY_KEYWORDS = ("select", "with", "values", "table", "from")
 
 
+# Literals, quoted names and comments.  A backslash is a character like any other.
+_OTHER = re.compile(r"""'(?:[^']+|'')*+(?:'|\Z)|"(?:[^"]+|"")*+(?:"|\Z)|`(?:[^`]+|``)*+(?:`|\Z)|--[^\n]*|/\*.*?(?:\*/|\Z)""", re.DOTALL)
+
+
 def _code_mask(sql: str) -> list[bool]:
     """For each character, whether it is SQL code (not inside a literal,
     quoted identifier or comment)."""
     mask = [True] * len(sql)
-    i, n = 0, len(sql)
-    while i < n:
-        ch = sql[i]
-        if ch in ("'", '"', "`"):
-            j = i + 1
-            while j < n:
-                if sql[j] == ch:
-                    if j + 1 < n and sql[j + 1] == ch:
-                        j += 2
-                        continue
-                    break
-                if ch == "'" and sql[j] == "\\" and j + 1 < n:
-                    j += 2
-                    continue
-                j += 1
-            for k in range(i, min(j + 1, n)):
-                mask[k] = False
-            i = j + 1
-        elif sql.startswith("--", i):
-            j = sql.find("\n", i)
-            j = n if j < 0 else j
-            for k in range(i, j):
-                mask[k] = False
-            i = j
-        elif sql.startswith("/*", i):
-            j = sql.find("*/", i + 2)
-            j = n if j < 0 else j + 2
-            for k in range(i, j):
-                mask[k] = False
-            i = j
-        else:
-            i += 1
+    for part in _OTHER.finditer(sql):
+        mask[part.start():part.end()] = [False] * (part.end() - part.start())
     return mask
 
 
+def with_plain_backslashes(sql: str) -> str:
+    """Write the backslashes in literals as Spark wants them, which reads one as
+    the start of an escape."""
+    return _OTHER.sub(lambda m: m.group().replace("\\", "\\\\") if m.group().startswith("'") else m.group(), sql)
+
+
 def strip_trailing_semicolon(sql: str) -> str:
     """Drop one ';' that ends the statement, with any space or comment after it."""
     mask = _code_mask(sql)
@@ -89,19 +69,27 @@ def is_single_query(sql: str) -> bool:
     body = strip_trailing_semicolon(sql)
     if any(ch == ";" and code for ch, code in zip(body, _code_mask(body))):
         return False
-    return first_keyword(body) in QUERY_KEYWORDS and not _changes_data(body)
+    return first_keyword(body) in QUERY_KEYWORDS and _main_keyword(body) in QUERY_KEYWORDS
+
+
+# The named queries that WITH introduces, and the word after them.
+_NAMED_QUERIES = re.compile(r"\s*with\s+(?:recursive\s+)?(?:\w+\s*(?:\(\)\s*)?as\s*(?:(?:not\s+)?materialized\s*)?\(\)\s*,?\s*)+(\w+)")
 
 
-def _changes_data(sql: str) -> bool:
-    """Whether a statement that starts as a query, such as one after WITH,
-    goes on to change data: its keyword then stands outside all parentheses."""
+def _main_keyword(sql: str) -> str:
+    """The keyword of the statement itself, which may follow named queries."""
+    plain = _OTHER.sub(lambda m: " " if m.group()[:2] in ("--", "/*") else "x", sql).lower()
     depth, outside = 0, []
-    for ch, code in zip(sql, _code_mask(sql)):
-        depth += code and (ch == "(") - (ch == ")")
-        outside.append(ch if code and depth == 0 and ch != ")" else " ")
-    words = re.findall(r"[a-z_]+", "".join(outside).lower())
-    return any(a in ("delete", "insert", "merge") and b in ("from", "into", "overwrite")
-               or a == "update" and "set" in words for a, b in zip(words, [*words[1:], ""]))
+    for ch in plain:
+        depth -= ch == ")"
+        if depth == 0:
+            outside.append(ch)
+        depth += ch == "("
+    text = "".join(outside)
+    if re.match(r"\s*from\b.*\binsert\s+(?:into|overwrite)\b", text, re.DOTALL):
+        return "insert"
+    found = _NAMED_QUERIES.match(text)
+    return found.group(1) if found else first_keyword(sql)
 
 
 def without_schema(sql: str, schema: str = "public") -> str:

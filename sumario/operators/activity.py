@@ -65,24 +65,29 @@ def activity_gaps(hist: DataFrame, min_weekdays: int = 5) -> DataFrame:
                        previous_weekday("_next").alias("gap_end"), "weekdays")
 
 
-def activity_anomalies(hist: DataFrame, as_of, min_expected: int = 10, weeks: int = 8) -> DataFrame:
-    """Weeks with less than half or more than twice the rows expected, which is
-    the median of the ``weeks`` before.
-
-    A database's weeks run without gaps from its first one to the last that
-    ended before ``as_of``.  Rows are counted per week first, so the windows
-    over a database are bounded by the calendar.
-    """
+def weekly_activity(hist: DataFrame, as_of) -> DataFrame:
+    """Rows per database and week, without gaps from its first week to the last
+    that ended before ``as_of``."""
     monday = F.trunc("day", "week")
     counts = _used_days(hist).groupBy("db", monday.alias("week_start")).agg(F.count(F.lit(1)).alias("rows"))
     last = F.date_sub(F.trunc(F.lit(as_date(as_of)), "week"), 7)
     order = Window.partitionBy("db").orderBy("week_start")
     # Each week also stands for the empty ones up to the next with rows.
     upto = F.least(F.coalesce(F.date_sub(F.lead("week_start").over(order), 7), last), last)
-    filled = (counts.where(F.col("week_start") <= last).withColumn("_upto", upto)
-              .select("db", "rows", F.posexplode(F.expr("sequence(week_start, _upto, interval 7 days)"))
-                      .alias("_empty", "week_start"))
-              .withColumn("rows", F.when(F.col("_empty") == 0, F.col("rows")).otherwise(0)))
+    return (counts.where(F.col("week_start") <= last).withColumn("_upto", upto)
+            .select("db", "rows", F.posexplode(F.expr("sequence(week_start, _upto, interval 7 days)"))
+                    .alias("_empty", "week_start"))
+            .select("db", "week_start", F.when(F.col("_empty") == 0, F.col("rows")).otherwise(0).alias("rows")))
+
+
+def activity_anomalies(hist: DataFrame, as_of, min_expected: int = 10, weeks: int = 8) -> DataFrame:
+    """Weeks with less than half or more than twice the rows expected, which is
+    the median of the ``weeks`` before.
+
+    Rows are counted per week first, so the windows over a database are bounded
+    by the calendar.
+    """
+    filled, order = weekly_activity(hist, as_of), Window.partitionBy("db").orderBy("week_start")
     earlier = F.array_sort(F.collect_list("rows").over(order.rowsBetween(-weeks, -1)))
     middle = (F.get("_earlier", F.lit((weeks - 1) // 2)) + F.get("_earlier", F.lit(weeks // 2))) / 2
     judged = (filled.withColumn("_earlier", earlier).where(F.size("_earlier") == weeks)

@@ -12,6 +12,7 @@ CALENDAR_TO = dt.date(2026, 12, 31)
 MATCH_TEXT = "civ_2023"
 MIN_GAP_WEEKDAYS = 5
 MIN_EXPECTED_ROWS = 10
+MIN_LEVEL_WEEKS = 8
 LABEL_MAX_DISTANCE = 2
 SCOPED_DB = "saeciv"
 SCOPED_SQL = ("SELECT j.dscr AS unidad, left(h.febo, 4) AS anio, count(*) AS filas "

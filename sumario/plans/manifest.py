@@ -11,6 +11,7 @@ driver; result rows stay on the executors.
 
 from __future__ import annotations
 
+import re
 import uuid
 from functools import reduce
 
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.sqltext import as_subquery, is_single_query, naming_database, without_schema
+from ..functions.sqltext import (as_subquery, is_single_query, naming_database, with_plain_backslashes,
+                                 without_schema)
 from ..operators.common import names, real_databases
 from ..session import job_dir, run_dir
 from ..sources.csv_files import write_counted_csvs, write_csv
@@ -47,7 +49,7 @@ def sql_session(tables: dict[str, DataFrame], db: str | None = None) -> SparkSes
     own = next(iter(tables.values())).sparkSession.newSession()
     own.conf.set("spark.sql.ansi.enabled", "true")
     own.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
-    own.conf.set("spark.sql.parser.escapedStringLiterals", "true")
+    own.conf.set("spark.sql.parser.escapedStringLiterals", "false")
     for name, df in tables.items():
         # A global view is the way for a table of one session into another.
         passing = f"{name}_{uuid.uuid4().hex}"
@@ -70,13 +72,14 @@ def limit_to(session: SparkSession, tables: dict[str, DataFrame], db: str) -> No
     ``current_database()`` its name.  Queries made before keep their meaning."""
     for name, table in tables.items():
         table.where(F.col("db") == F.lit(db)).createOrReplaceTempView(name)
-    name_database(session, "'" + db.replace("'", "''") + "'")
+    name_database(session, with_plain_backslashes("'" + db.replace("'", "''") + "'"))
 
 
 def run_query(session: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
     """The result of one query, with a result name used again numbered from its
     second use, so that any result can be stored."""
-    result = session.sql(as_subquery(naming_database(without_schema(sql), DATABASE_FUNCTION)), args=args)
+    text = as_subquery(naming_database(without_schema(sql), DATABASE_FUNCTION))
+    result = session.sql(with_plain_backslashes(text), args=args)
     taken, names_ = set(), []
     for name in result.columns:
         unique, number = name, 1
@@ -184,10 +187,21 @@ def run_manifest(spark: SparkSession, tables: dict[str, DataFrame], manifest: Da
     return spark.read.parquet(f"{out_dir}/index"), merged
 
 
+# Classes of SQLSTATE that blame the query: unsupported features, more rows than
+# one, data that an expression can't take, refused values, and wrong SQL.
+_QUERY_FAULTS = re.compile(r"SQLSTATE: (?:0A|21|22|23|42|P0)")
+
+
 def _is_query_error(err: Exception) -> bool:
-    from pyspark.errors import PySparkException
+    """Whether the query itself is at fault, and not, say, a lost executor."""
     from py4j.protocol import Py4JJavaError
-    return isinstance(err, (PySparkException, Py4JJavaError))
+    from pyspark.errors import PySparkException
+
+    text = str(err)
+    cause = err.java_exception if isinstance(err, Py4JJavaError) else getattr(err, "_origin", None)
+    while cause is not None:
+        text, cause = f"{text} {cause.getMessage()}", cause.getCause()
+    return isinstance(err, (PySparkException, Py4JJavaError)) and bool(_QUERY_FAULTS.search(text))
 
 
 def _fleet_tables(f: Fleet) -> dict[str, DataFrame]:

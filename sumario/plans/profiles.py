@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import activity, quality, sketches
+from ..operators import activity, change_points, nowcast, quality, sketches
 from ..sources.tables import FLEET_TABLES, LOOKUPS, Fleet
 from . import defaults
 
@@ -31,6 +31,15 @@ def activity_anomalies_job(spark: SparkSession, source_dir: str, as_of=defaults.
     return activity.activity_anomalies(Fleet(spark, source_dir).hist, as_of, min_expected)
 
 
+def activity_change_points_job(spark: SparkSession, source_dir: str, as_of=defaults.AS_OF,
+                               min_weeks: int = defaults.MIN_LEVEL_WEEKS) -> DataFrame:
+    return change_points.activity_change_points(Fleet(spark, source_dir).hist, as_of, min_weeks)
+
+
+def hearings_nowcast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return nowcast.hearings_nowcast(Fleet(spark, source_dir).hearing_deliveries)
+
+
 def case_activity_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Fleet(spark, source_dir)
     return activity.case_activity_summary(f.hist, f.small("juzg"))

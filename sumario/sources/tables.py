@@ -34,6 +34,9 @@ SCHEMAS: dict[str, T.StructType] = {
     # Hearings of the 'oga' databases, wall-clock times without zone.
     "audiencias": _schema(("db", S), ("audiid", L), ("causid", L), ("tipo", S),
                           ("created_at", T.TimestampNTZType())),
+    # Hearings as they came in, delivery by delivery.
+    "hearing_deliveries": _schema(("db", S), ("audiid", L), ("causid", L),
+                                  ("created_at", T.TimestampNTZType()), ("delivered_on", T.DateType())),
     # Version table of the snapshot databases.
     "adju": _schema(("db", S), ("row_id", L), ("modulo", S), ("vers", S)),
     # Control tables.

@@ -43,20 +43,35 @@ def read_batch_log(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], full)
 
 
-def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table that ``current_writer`` keeps; empty when nothing arrived."""
+def _versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """All stored rows of a current table, with their version and its turn."""
+    full = T.StructType([*schema.fields, T.StructField("version", T.LongType()), T.StructField("turn", T.IntegerType())])
     try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        return spark.read.schema(full).parquet(path)
     except AnalysisException:
+        return None
+
+
+def _latest(stored: DataFrame) -> DataFrame:
+    """(db, version, turn) of the latest version of each database."""
+    return stored.groupBy("db").agg(F.max(F.struct("version", "turn")).alias("v")).select("db", "v.*")
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table that ``current_writer`` keeps; empty when nothing arrived."""
+    stored = _versions(spark, path, schema)
+    if stored is None:
         return spark.createDataFrame([], schema)
+    return stored.join(_latest(stored), ["db", "version", "turn"]).select(*schema.fieldNames())
 
 
 def current_writer(path: str, schema: T.StructType, keys: list[str]):
     """``foreachBatch`` function that keeps one current row for each key.
 
-    The table is partitioned by ``db``; a batch rewrites the partitions of the
-    databases it has news of.  Updates are whole values, not increments, so a
-    replayed batch changes nothing.
+    A batch rewrites the databases it has news of.  Each has two folders that
+    take turns: a batch reads the latest version before its own and replaces
+    the other one, so a stop in the middle of a write loses nothing.  Updates
+    are whole values, not increments, so a replayed batch changes nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -64,11 +79,19 @@ def current_writer(path: str, schema: T.StructType, keys: list[str]):
         # One name for each database of the fleet.
         touched = [r.db for r in news.select("db").distinct().collect()]
         if touched:
-            old = read_current(spark, path, schema).where(F.col("db").isin(touched))
-            # Checkpointed, as the rows replace the files they are read from.
-            (old.join(news, keys, "left_anti").unionByName(news).checkpoint()
+            rows, turns, stored = news, {}, _versions(spark, path, schema)
+            if stored is not None:
+                before = stored.where(F.col("db").isin(touched) & (F.col("version") < batch_id))
+                latest = _latest(before).collect()
+                turns = {r.db: r.turn for r in latest}
+                # The values of a version are the same in all rows, so Parquet skips the older files.
+                held = before.where(F.col("version") >= min((r.version for r in latest), default=0)).join(
+                    F.broadcast(spark.createDataFrame(latest, _latest(before).schema)), ["db", "version", "turn"])
+                rows = held.select(*schema.fieldNames()).join(news, keys, "left_anti").unionByName(news)
+            turn = F.when(F.col("db").isin([db for db, last in turns.items() if last == 0]), 1).otherwise(0)
+            (rows.withColumn("version", F.lit(batch_id).cast("long")).withColumn("turn", turn)
              .repartition("db").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("db").parquet(path))
+             .partitionBy("db", "turn").parquet(path))
         news.unpersist()
     return write
 

@@ -101,3 +101,35 @@ def test_user_sql_is_standard_and_leaves_the_session_alone(spark, data_dir, scra
     assert {r.nombre: r.status for r in index.collect()} == {
         "blank": "missing_query", "dml": "not_a_query", "broken": "failed", "number": "ok", "text": "ok"}
     assert sorted(r.total for r in merged.collect()) == ["1", "x"]
+
+
+def test_results_keep_their_names_and_literals(spark, data_dir, scratch_dir):
+    f = Fleet(spark, os.path.join(data_dir, "sf0.001"))
+    tables = {t: f.table(t) for t in FLEET_TABLES}
+    # Made-up manifest rows, each with what standard SQL makes of it.
+    queries = {
+        "dots": "select round(max(causid) / 2.0) from hist", "backslash": r"select '\' as a, ';' as b",
+        "insert": "select count(*) as insert from hist", "escaped": r"select 'a_b' like 'a\_b' as c, 'axb' like 'a\_b' as d",
+        "named": "with a (x) as (select ')' /* ( */), b as (select x from a) select x from b;",
+        "zero": "select count(*) / 0 as e from hist", "delete": "with a as (select 1), b as (select 2) delete from hist"}
+    rows = spark.createDataFrame([(sql, "saeciv", name) for name, sql in queries.items()], "query string, db string, nombre string")
+    index, merged = manifest.run_manifest(spark, tables, rows, f.small("db_catalog"), scratch_dir + "/run")
+    assert {r.nombre: r.status for r in index.collect()} == dict.fromkeys(queries, "ok") | {
+        "zero": "failed", "delete": "not_a_query"}
+    got = {r.query_name: r.asDict() for r in merged.collect()}
+    assert (got["backslash"]["a"], got["backslash"]["b"], got["named"]["x"]) == ("\\", ";", ")")
+    assert (got["escaped"]["c"], got["escaped"]["d"]) == (True, False)
+    rows, most = f.hist.where("db = 'saeciv'").selectExpr("count(*)", "max(causid)").first()
+    assert got["insert"]["insert"] == rows
+    assert [float(v) for name, v in got["dots"].items() if name.startswith("round(")] == [float(int(most / 2 + 0.5))]
+
+
+def test_only_a_fault_of_the_query_counts_as_one(spark):
+    def error(frame) -> Exception:
+        with pytest.raises(Exception) as caught:
+            frame.collect()
+        return caught.value
+
+    assert manifest._is_query_error(error(spark.range(3).selectExpr("assert_true(id < 2)")))
+    # A worker that dies stands for a lost executor.
+    assert not manifest._is_query_error(error(spark.range(1).mapInPandas(lambda batches: os._exit(1), "id long")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import Window
@@ -144,3 +145,23 @@ def test_stale_alerts_raise_once_per_spell(spark, data_dir, scratch_dir):
     names = [r.db for r in first.collect()]
     assert len(names) == len(set(names)) and "saeempty" in names and "ogaempty" in names
     assert again.count() == first.count()
+
+
+def test_counts_survive_a_stop_between_delete_and_move(spark, data_dir, scratch_dir):
+    hist = Fleet(spark, os.path.join(data_dir, "sf0.001")).hist
+    land, root = scratch_dir + "/land", scratch_dir + "/daily"
+    for number, part in enumerate(_batches(hist, 3)):
+        _land(part, land, "hist", number)
+        activity.daily_counts(spark, land, root)
+    # The last write has deleted a folder and not moved the new one in, and the
+    # batch hasn't been committed.
+    written = [path for path in glob.glob(f"{root}/counts/db=saeciv/turn=*")
+               if spark.read.parquet(path).agg(F.max("version")).first()[0] == 2]
+    assert len(written) == 1
+    shutil.rmtree(written[0])
+    for path in glob.glob(f"{root}/checkpoint/commits/*2*"):
+        os.remove(path)
+    for path in glob.glob(f"{root}/checkpoint/commits/.*2*"):
+        os.remove(path)
+    got = activity.daily_counts(spark, land, root)
+    assert normalized(got.collect()) == normalized(batch_activity.daily_activity(hist).collect())
