@@ -26,13 +26,13 @@ LOG_SCHEMA = T.StructType([
     T.StructField("content", T.StringType()), T.StructField("loaded_at", T.TimestampType())])
 
 
-def contents(rows: DataFrame) -> DataFrame:
-    """(db, row_count, content): ``content`` is equal for the same rows, each as
-    often, in any order.  Sums of two hashes tell repeated rows apart, and
+def contents(rows: DataFrame, *by: str) -> DataFrame:
+    """(db, row_count, content), or for each group of ``by``: ``content`` is
+    equal for the same rows, each as often, in any order.  Sums of two hashes tell repeated rows apart, and
     hashing which columns are NULL keeps NULLs in their place."""
     columns = [F.col(c) for c in rows.columns] + [F.col(c).isNull() for c in rows.columns]
     first, second = (F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)")) for seed in (1, 2))
-    return rows.groupBy("db").agg(F.count(F.lit(1)).alias("row_count"), F.concat_ws("/", first, second).alias("content"))
+    return rows.groupBy(*(by or ("db",))).agg(F.count(F.lit(1)).alias("row_count"), F.concat_ws("/", first, second).alias("content"))
 
 
 def current_loads(spark: SparkSession, lake_root: str) -> DataFrame:
