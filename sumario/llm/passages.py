@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import SPACES, few_at_once, read, stored, whole_groups
-from .words import gram_hashes, word_hashes
+from .words import gram_hashes, run_hashes, word_hashes
 
 SEED_WORDS = 5
 # Of this many k-mers in a row, the one with the least hash is a seed.
@@ -37,6 +37,8 @@ WIDEST_CHANGE = 8
 EDIT_COSTS = (1, 2)
 # Seeds are handed on in pieces of about this many.
 SEEDS_AT_ONCE = 1_000_000
+# A task ties the seeds of about so many bytes of text.
+TASK_BYTES = 1 << 26
 _SEED_TYPES = {"seeds": np.uint64, "docs": np.int64, "places": np.uint32, "short_runs": np.uint32, "long_runs": np.uint32}
 
 
@@ -50,9 +52,8 @@ def seeds_of(text: str, least_words: int = LEAST_WORDS) -> tuple[np.ndarray, np.
     windows = np.lib.stride_tricks.sliding_window_view(grams, WINDOW)
     places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     # A passage of the least length has a seed that starts a long run in it.
-    runs = [gram_hashes(np.concatenate([words, np.zeros(size - 1, dtype=np.uint64)]), size)[places].astype(np.uint32)
-            for size in (SHORT_RUN, max(least_words - WINDOW + 1, SHORT_RUN))]
-    return grams[places], places.astype(np.uint32), *runs
+    runs = run_hashes(words, places, SHORT_RUN, max(least_words - WINDOW + 1, SHORT_RUN))
+    return grams[places], places.astype(np.uint32), *[run.astype(np.uint32) for run in runs]
 
 
 def _packed(found: list[tuple[np.ndarray, ...]], ranges: int) -> pd.DataFrame:
@@ -126,22 +127,37 @@ def chains(xs: list[int], ys: list[int], weight: float = SEED_WORDS, gap_cost: f
     return found
 
 
+# The chains of two documents: the first and last word of their seeds on each
+# side, then as 32-bit numbers the seeds in each chain and their words.
+CHAIN_SCHEMA = ("doc bigint, other bigint, x_first int, x_last int, y_first int, y_last int, "
+                "lengths binary, xs binary, ys binary")
+
+
 def _chained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Chains of the matches of a partition, sorted by pair and position."""
     for frame in whole_groups(batches, "pair"):
         pairs, out = frame["pair"].to_numpy(), []
         starts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1], [True]]))
         columns = {c: frame[c].to_numpy() for c in ("doc", "other", "place", "other_place")}
-        for start, end in zip(starts, starts[1:]):
+        # Equal steps on both sides, each worth less than the seed it comes from,
+        # leave a single chain.
+        step = np.diff(columns["place"], append=0)
+        plain = (step > 0) & (step == np.diff(columns["other_place"], append=0)) & (2 * GAP_COST * step < SEED_WORDS)
+        plain[starts[1:] - 1] = True
+        for start, end, single in zip(starts, starts[1:], np.logical_and.reduceat(plain, starts[:-1])):
             xs, ys = columns["place"][start:end].tolist(), columns["other_place"][start:end].tolist()
-            kept = sorted(chains(xs, ys), key=lambda c: (-len(c), xs[c[0]]))
-            out.append((columns["doc"][start], columns["other"][start],
-                        [[xs[m] for m in chain] for chain in kept], [[ys[m] for m in chain] for chain in kept]))
-        yield pd.DataFrame(out, columns=["doc", "other", "xs", "ys"])
+            kept = [range(end - start)] if single else sorted(chains(xs, ys), key=lambda c: (-len(c), xs[c[0]]))
+            order = [match for chain in kept for match in chain]
+            out.append((columns["doc"][start], columns["other"][start], min(xs), max(xs), min(ys), max(ys),
+                        *(np.array(part, dtype=np.int32).tobytes() for part in (
+                            [len(chain) for chain in kept], [xs[m] for m in order], [ys[m] for m in order]))))
+        yield pd.DataFrame(out, columns=[name.split()[0] for name in CHAIN_SCHEMA.split(", ")])
 
 
 def _common(a: list[str], b: list[str]) -> int:
     """Words that two short stretches share in order."""
+    if a == b:
+        return len(a)
     if len(a) == len(b):
         same = sum(x == y for x, y in zip(a, b))
         if same * 2 >= len(a):
@@ -157,6 +173,9 @@ def _common(a: list[str], b: list[str]) -> int:
 def _grown(a: list[str], b: list[str], cost: float) -> tuple[int, int]:
     """How far two stretches run alike from their start, if an unequal word
     outweighs ``cost`` equal ones: the length and the equal words in it."""
+    shorter = min(len(a), len(b))
+    if a[:shorter] == b[:shorter]:
+        return shorter, shorter
     best, score, top, same = (0, 0), 0.0, 0.0, 0
     for at, (x, y) in enumerate(zip(a, b), 1):
         same += x == y
@@ -217,8 +236,11 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, iden
     texts = few_at_once(documents).where(F.col("text").isNotNull()).select(
         F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
 
-    # Several ranges for each task, so that tasks are about even.
-    ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Tasks grow in number with the texts, not in size.  Several ranges for each
+    # make them about even.
+    usual = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TASK_BYTES)
+    ranges = 4 * tasks
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, count = [], 0
@@ -242,25 +264,33 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, iden
                     yield found.iloc[start:start + SEEDS_AT_ONCE]
 
     seeds = texts.select("doc", "text").mapInPandas(scan, "range bigint, " + ", ".join(f"{name} binary" for name in _SEED_TYPES))
-    matches = (seeds.repartition("range").sortWithinPartitions("range")
+    dealt = seeds.repartition("range") if tasks == usual else seeds.repartition(tasks, "range")
+    matches = (dealt.sortWithinPartitions("range")
                .mapInPandas(tied, "doc bigint, place int, other bigint, other_place int")
                .withColumn("pair", F.xxhash64("doc", "other")))
     found = stored(matches.repartition("pair").sortWithinPartitions("pair", "place", "other_place")
-                   .mapInPandas(_chained, "doc bigint, other bigint, xs array<array<int>>, ys array<array<int>>"), "chains")
+                   .mapInPandas(_chained, CHAIN_SCHEMA), "chains")
 
-    def first_word(places: str) -> Column:
-        return F.greatest(F.array_min(F.flatten(places)) - least_words, F.lit(0))
+    def first_word(side: str) -> Column:
+        return F.greatest(F.col(f"{side}_first") - least_words, F.lit(0))
 
-    def words(places: str) -> Column:
-        """The words around all chains of a pair, in one line."""
-        count = F.array_max(F.flatten(places)) + least_words + SEED_WORDS - first_word(places)
-        return F.array_join(F.slice(F.split(F.btrim("text", F.lit(SPACES)), f"[{SPACES}]+"), first_word(places) + 1, count), " ")
+    # Words one space apart, so that stretches can be cut out by counting spaces.
+    lines = texts.select("doc", "doc_id", F.regexp_replace(
+        F.btrim("text", F.lit(SPACES)), f"[{SPACES[1:]}][{SPACES}]*| [{SPACES}]+", " ").alias("line"))
 
-    one = found.join(texts, "doc").select("doc_id", "other", "xs", "ys", words("xs").alias("a"))
-    others = texts.select(F.col("doc").alias("other"), F.col("doc_id").alias("other_doc_id"), "text")
+    def words(side: str) -> Column:
+        """The words around all chains of a pair, in one line."""
+        start = first_word(side)
+        count = F.col(f"{side}_last") + least_words + SEED_WORDS - start
+        before = F.call_function("substring_index", F.col("line"), F.lit(" "), start)
+        rest = F.when(start == 0, F.col("line")).otherwise(F.substr("line", F.length(before) + 2))
+        return F.call_function("substring_index", rest, F.lit(" "), count)
+
+    one = found.join(lines, "doc").select("doc_id", *found.columns[1:], words("x").alias("a"))
+    others = lines.select(F.col("doc").alias("other"), F.col("doc_id").alias("other_doc_id"), "line")
     both = one.join(others, "other").select(
-        "doc_id", "other_doc_id", "xs", "ys", "a", words("ys").alias("b"),
-        first_word("xs").alias("x0"), first_word("ys").alias("y0"))
+        "doc_id", "other_doc_id", "lengths", "xs", "ys", "a", words("y").alias("b"),
+        first_word("x").alias("x0"), first_word("y").alias("y0"))
 
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -268,8 +298,10 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, iden
             for row in batch.itertuples(index=False):
                 a, b = row.a.split(" "), row.b.split(" ")
                 done = np.zeros(len(a), dtype=bool)
-                for xs, ys in zip(row.xs, row.ys):
-                    xs, ys = xs - row.x0, ys - row.y0
+                ends = np.cumsum(np.frombuffer(row.lengths, np.int32))[:-1]
+                places = (np.split(np.frombuffer(column, np.int32) - first, ends)
+                          for column, first in ((row.xs, row.x0), (row.ys, row.y0)))
+                for xs, ys in zip(*places):
                     if done[xs].all():
                         continue
                     for start, end, other_start, other_end, same in passages_around(

@@ -64,3 +64,12 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for place in range(size):
         total = total * np.uint64(_BASE) + words[place:place + count]
     return mix(total)
+
+
+def run_hashes(words: np.ndarray, starts: np.ndarray, *sizes: int) -> list[np.ndarray]:
+    """For each of ``sizes``, a hash of the run of so many words from each of
+    ``starts``, or up to the end of the text if that comes first."""
+    up, down = (_UP, _DOWN) if len(words) <= _PIECE else (_powers(_BASE, len(words)), _powers(_INVERSE, len(words)))
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * up[:len(words)], out=sums[1:])
+    return [mix((sums[np.minimum(starts + size, len(words))] - sums[starts]) * down[starts]) for size in sizes]

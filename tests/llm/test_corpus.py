@@ -169,6 +169,20 @@ def test_edited_passages_are_found(spark):
     assert len({r.doc_id // 2 for r in _tied_pages(spark, pages)}) >= 54
 
 
+def test_edited_passages_whose_parts_stand_in_other_texts(spark):
+    rng = random.Random(9)
+    pages = []
+    for _ in range(40):
+        parts = [_words(rng, 25) for _ in range(3)]
+        passage = sum(parts, [])
+        # Six words of 75 differ.
+        changed = set(rng.sample(range(75), 6))
+        edited = [_words(rng, 1)[0] + "k" if i in changed else word for i, word in enumerate(passage)]
+        pages += [_words(rng, 60) + words + _words(rng, 60) for words in (*parts, passage, edited)]
+    found = {(r.doc_id, r.other_doc_id) for r in _tied_pages(spark, pages)}
+    assert sum(bool({(i + 3, i + 4), (i + 4, i + 3)} & found) for i in range(0, len(pages), 5)) >= 36
+
+
 def test_chains_prefer_order_and_small_gaps():
     assert sorted(map(len, passages.chains([0, 10, 20, 21], [5, 15, 25, 2]))) == [1, 3]
 
