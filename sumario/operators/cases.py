@@ -1,4 +1,5 @@
-"""How cases move: their backlog per year, and their transfers between units.
+"""How cases move: their backlog per year, the time to a ruling, and transfers
+between units.
 
 A case is a (db, causid) of the history.  Only rows with a valid filing day
 count.  Each report groups the history by case once; what follows works on one
@@ -10,12 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import is_text_date, text_to_date
+from ..functions.dates import as_date, is_text_date, text_to_date
 
 # Filing type that rules on a case, in lower case and without outer space.
 RULING_TYPE = "sentencia"
 
 
+def _dated(hist: DataFrame) -> DataFrame:
+    return hist.where(is_text_date("febo")).select("db", "causid", "tiesid", text_to_date("febo").alias("day"))
+
+
+def _ruled_cases(rows: DataFrame, ties: DataFrame) -> DataFrame:
+    """Each case with its first day, that of its first ruling, and its last."""
+    label = F.lower(F.regexp_replace("dscr", r"^\s+|\s+$", ""))
+    rulings = ties.where(label == RULING_TYPE).select("db", "tiesid", F.lit(True).alias("_ruling"))
+    return (rows.join(rulings, ["db", "tiesid"], "left").groupBy("db", "causid")
+            .agg(F.min("day").alias("opened"), F.min(F.when(F.col("_ruling"), F.col("day"))).alias("ruled"),
+                 F.max("day").alias("last")))
+
+
 def case_backlog(hist: DataFrame, ties: DataFrame) -> DataFrame:
     """Per database and year: cases opened, ruled on and left pending, and the
     median days from opening to ruling.
@@ -24,12 +38,7 @@ def case_backlog(hist: DataFrame, ties: DataFrame) -> DataFrame:
     The cases are counted by (year opened, year ruled, days) first, a table
     bounded by the calendar, so the windows over a database stay small.
     """
-    label = F.lower(F.regexp_replace("dscr", r"^\s+|\s+$", ""))
-    rulings = ties.where(label == RULING_TYPE).select("db", "tiesid", F.lit(True).alias("_ruling"))
-    day = F.col("day")
-    cases = (hist.where(is_text_date("febo")).select("db", "causid", "tiesid", text_to_date("febo").alias("day"))
-             .join(rulings, ["db", "tiesid"], "left")
-             .groupBy("db", "causid").agg(F.min("day").alias("opened"), F.min(F.when(F.col("_ruling"), day)).alias("ruled")))
+    cases = _ruled_cases(_dated(hist), ties)
     counts = (cases.groupBy("db", F.year("opened").alias("y_opened"), F.year("ruled").alias("y_ruled"),
                             F.datediff("ruled", "opened").alias("days")).agg(F.count("*").alias("n")))
     none, no_days = F.lit(0).cast("long"), F.lit(None).cast("int")
@@ -49,6 +58,28 @@ def case_backlog(hist: DataFrame, ties: DataFrame) -> DataFrame:
                          F.sum(F.col("opened") - F.col("ruled")).over(so_far).alias("pending"), "median_days")
 
 
+def time_to_ruling(hist: DataFrame, ties: DataFrame, as_of) -> DataFrame:
+    """The share of a database's cases still without a ruling after so many
+    days, for each number of days after which one was ruled (a Kaplan-Meier
+    curve).
+
+    Pending cases count as long as they have been open, up to the last day of
+    their database that is not after ``as_of``.  Cases are counted by opening
+    day and duration first, so the windows over a database are bounded by the
+    calendar.
+    """
+    cases = _ruled_cases(_dated(hist).where(F.col("day") <= F.lit(as_date(as_of))), ties)
+    counts = (cases.groupBy("db", "opened", F.datediff("ruled", "opened").alias("ruled_after"))
+              .agg(F.count(F.lit(1)).alias("n"), F.max("last").alias("last")))
+    open_for = F.datediff(F.max("last").over(Window.partitionBy("db")), "opened")
+    times = (counts.withColumn("days", F.coalesce("ruled_after", open_for)).groupBy("db", "days")
+             .agg(F.sum("n").alias("n"), F.coalesce(F.sum(F.when(F.col("ruled_after").isNotNull(), F.col("n"))), F.lit(0)).alias("ruled")))
+    by_days = Window.partitionBy("db").orderBy("days")
+    return (times.withColumn("at_risk", F.sum("n").over(Window.partitionBy("db").orderBy(F.desc("days")))).where("ruled > 0")
+            .withColumn("pending_share", F.product(1 - F.col("ruled") / F.col("at_risk")).over(by_days))
+            .select("db", "days", "at_risk", "ruled", "pending_share"))
+
+
 def unit_transfers(hist: DataFrame, juzg: DataFrame) -> DataFrame:
     """Transfers between units: how many, of how many cases, and the mean days
     of the stay that each one ends.

@@ -160,6 +160,40 @@ def fleet_filings_by_period(hist, ties, juzg, catalog) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("total")))
 
 
+def filings_cube(hist, ties, juzg, esta, catalog) -> DataFrame:
+    """Filings and the cases behind them at every level: the whole fleet, a
+    database or a unit (``place``), each for all time, a year or a four-month
+    period (``time``), with or without the status (``by_status``).
+
+    Columns that a level doesn't group by are NULL; a missing status is a group
+    of its own where ``by_status`` is true.  The history is read once.  Each
+    case is first made one row per group it belongs to, so counting the cases
+    of a group needs no set of them, however many there are.
+    """
+    places = {"db": [], "unit": ["unidad"]}
+    times = {"all": [], "year": ["anio"], "period": ["anio", "cuatrimestre"]}
+    labels = ["unidad", "anio", "cuatrimestre", "estado"]
+
+    def level(place: str, time: str, by_status: bool):
+        used = places[place] + times[time] + ["estado"] * by_status
+        return F.struct(F.lit(place).alias("place"), F.lit(time).alias("time"), F.lit(by_status).alias("by_status"),
+                        *[(F.col(c) if c in used else F.lit(None).cast("string")).alias(c) for c in labels])
+
+    rows = (_periods(fleet_filings(hist, ties, juzg, catalog))
+            .join(esta.select("db", "estaid", F.col("dscr").alias("estado")), ["db", "estaid"], "left")
+            .groupBy("db", "causid", *labels).agg(F.count(F.lit(1)).alias("n")))
+    keys = ["place", "time", "by_status", "db", *labels]
+    levels = F.array(*[level(p, t, s) for p in places for t in times for s in (False, True)])
+    cases = (rows.select("db", "causid", "n", F.explode(levels).alias("level")).select("db", "causid", "n", "level.*")
+             .groupBy("causid", *keys).agg(F.sum("n").alias("n")))
+    counts = cases.groupBy(*keys).agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("cases"))
+    # No case is in two databases, so those of the fleet add up.
+    either = F.when(F.col("place") == "db", F.array(F.lit("db"), F.lit("fleet"))).otherwise(F.array("place"))
+    return (counts.withColumn("place", F.explode(either))
+            .withColumn("db", F.when(F.col("place") != "fleet", F.col("db")))
+            .groupBy(*keys).agg(F.sum("total").alias("total"), F.sum("cases").alias("cases")))
+
+
 def monthly_filings(hist, ties, juzg, catalog) -> DataFrame:
     rows = fleet_filings(hist, ties, juzg, catalog)
     return (rows.groupBy("db", "unidad", F.left("febo", F.lit(6)).alias("mes"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cases
 from ..sources.tables import Fleet
+from . import defaults
 
 
 def case_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -13,6 +14,11 @@ def case_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return cases.case_backlog(f.hist, f.small("ties"))
 
 
+def time_to_ruling_job(spark: SparkSession, source_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+    f = Fleet(spark, source_dir)
+    return cases.time_to_ruling(f.hist, f.small("ties"), as_of)
+
+
 def unit_transfers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Fleet(spark, source_dir)
     return cases.unit_transfers(f.hist, f.small("juzg"))

@@ -42,6 +42,11 @@ def fleet_filings_by_period_job(spark: SparkSession, source_dir: str) -> DataFra
                                       f.small("db_catalog"))
 
 
+def filings_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = Fleet(spark, source_dir)
+    return op.filings_cube(f.hist, f.small("ties"), f.small("juzg"), f.small("esta"), f.small("db_catalog"))
+
+
 def monthly_filings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Fleet(spark, source_dir)
     return op.monthly_filings(f.hist, f.small("ties"), f.small("juzg"), f.small("db_catalog"))
