@@ -8,7 +8,9 @@ bucket, batches hold as many rows as the token budget allows.
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,40 +28,40 @@ def token_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(TOKEN)), F.lit(0)).cast("long")
 
 
-def grid_length(length: Column) -> Column:
-    """Round a length up to a point of the boundary grid: every length up to
-    256, then 128 points for each doubling.  The grid grows with the logarithm
-    of the longest document, so the histogram stays small at any volume."""
-    doubling = F.floor(F.log2(F.greatest(length, F.lit(1)).cast("double")))
-    step = F.greatest(F.lit(1.0), F.pow(F.lit(2.0), doubling - 7))
-    return (F.ceil(length / step) * step).cast("long")
-
-
-def best_boundaries(lengths: np.ndarray, rows: np.ndarray, tokens: np.ndarray, buckets: int) -> list[int]:
+def best_boundaries(lengths: Sequence[int], rows: Sequence[int], buckets: int) -> list[int]:
     """The upper lengths of at most ``buckets`` buckets that pad least.
 
-    ``lengths`` are the grid points in rising order, with the rows at each and
-    the tokens in them.  ``cost[j]`` is the least padding of the points before
-    j with the buckets so far.
+    ``lengths`` are all lengths there are in rising order, with the ``rows`` of
+    each.  A bucket from length i to length j pads to
+    lengths[j] * (rows up to j - rows before i) tokens.  For a given i this is a
+    straight line over lengths[j], so the best i for each j lies on the lower
+    edge of these lines, and one sweep a bucket finds it for every j.
     """
-    points = len(lengths)
-    count, total = np.concatenate([[0], np.cumsum(rows)]), np.concatenate([[0], np.cumsum(tokens)])
-    # padding[i, j]: of one bucket over the points i to j - 1, padded to the last.
-    ends = np.concatenate([[0], lengths]).astype(float)
-    padding = ends[None, :] * (count[None, :] - count[:, None]) - (total[None, :] - total[:, None])
-    padding[np.tril_indices(points + 1, -1)] = np.inf
-    cost, choices = np.where(np.arange(points + 1) == 0, 0.0, np.inf), []
+    before, points = [0, *accumulate(rows)], len(lengths)
+    cost, choices = [0] + [None] * points, []
     for _ in range(min(buckets, points)):
-        options = cost[:, None] + padding
-        choices.append(options.argmin(axis=0))
-        cost = options.min(axis=0)
+        new, choice, edge, at = [None] * (points + 1), [0] * (points + 1), [], 0
+        for j, length in enumerate(lengths, 1):
+            if cost[j - 1] is not None:
+                # Of three lines, the middle one goes if it is never the lowest.
+                while len(edge) > at + 1 and ((cost[j - 1] - cost[edge[-2]]) * (before[edge[-1]] - before[edge[-2]])
+                                              <= (cost[edge[-1]] - cost[edge[-2]]) * (before[j - 1] - before[edge[-2]])):
+                    edge.pop()
+                edge.append(j - 1)
+            if not edge:
+                continue
+            while at + 1 < len(edge) and (cost[edge[at + 1]] - before[edge[at + 1]] * length
+                                          <= cost[edge[at]] - before[edge[at]] * length):
+                at += 1
+            choice[j] = edge[at]
+            new[j] = cost[edge[at]] + (before[j] - before[edge[at]]) * length
+        cost = new
+        choices.append(choice)
     found, end = [], points
     for choice in reversed(choices):
-        if end == 0:
-            break
         found.append(int(lengths[end - 1]))
-        end = int(choice[end])
-    return sorted(set(found))
+        end = choice[end]
+    return found[::-1]
 
 
 def packed(documents: DataFrame, buckets: int = BUCKETS, token_budget: int = TOKEN_BUDGET) -> DataFrame:
@@ -75,14 +77,12 @@ def packed(documents: DataFrame, buckets: int = BUCKETS, token_budget: int = TOK
     lengths = stored(documents.select(
         "doc_id", token_count(F.col("text")).alias("n_tokens"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("_crc")), "lengths")
-    # Bounded by the grid: some hundred rows, a few thousand for the longest texts.
-    histogram = (lengths.groupBy(grid_length(F.col("n_tokens")).alias("length"))
-                 .agg(F.count("*").alias("rows"), F.sum("n_tokens").alias("tokens"))
-                 .orderBy("length").collect())
-    bounds = best_boundaries(*(np.array([r[c] for r in histogram], dtype=float) for c in
-                               ("length", "rows", "tokens")), buckets) if histogram else [0]
+    # A row for each different length.  Documents of so many different lengths
+    # have half that number squared in tokens, so it grows with the root of the corpus.
+    histogram = lengths.groupBy("n_tokens").agg(F.count("*").alias("rows")).toPandas().sort_values("n_tokens")
+    bounds = best_boundaries(histogram["n_tokens"].tolist(), histogram["rows"].tolist(), buckets) or [0]
     tops = F.array(*[F.lit(b).cast("long") for b in bounds])
-    bucketed = (lengths.withColumn("bucket", F.size(F.filter(tops, lambda b: b < grid_length(F.col("n_tokens")))))
+    bucketed = (lengths.withColumn("bucket", F.size(F.filter(tops, lambda b: b < F.col("n_tokens"))))
                 .withColumn("padded_length", F.element_at(tops, F.col("bucket") + 1))
                 .withColumn("_one", F.lit(1)))
     per_batch = F.greatest(F.lit(1), F.floor(F.lit(token_budget) / F.greatest("padded_length", F.lit(1))))

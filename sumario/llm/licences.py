@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -102,8 +103,8 @@ _WORDS = re.compile(r"[^\W_]+")
 # A sentence ends at its mark or at a line break; one that the line break only
 # wraps is put together again by joining neighbours.
 _PIECE = re.compile(r"[^\n.!?;:]+(?:[.!?;:](?!\s|$)[^\n.!?;:]*)*")
-# Most characters of a name in a sentence.
-_NAME = 120
+_RESERVED = "All-Rights-Reserved"
+_BLANK_LINE = re.compile(r"\n[^\S\n]*\n")
 MATCH_SCHEMA = "doc_id bigint, licence string, sentences array<string>, start bigint, end bigint"
 
 
@@ -117,13 +118,13 @@ class SentenceIndex:
     def __init__(self, sentences: dict[str, str] = SENTENCES):
         whole = {name: [_normal(part) for part in text.split("*")] for name, text in sentences.items()}
         self.known = {parts[0]: name for name, parts in whole.items() if len(parts) == 1}
-        self.named: dict[str, list[tuple[re.Pattern, str]]] = {}
+        # Sentences with a name in them, by their first word.
+        self.named: dict[str, list[tuple[list[str], str]]] = {}
         for name, parts in whole.items():
             if len(parts) > 1:
-                pattern = f" .{{1,{_NAME}}}? ".join(map(re.escape, parts)).strip()
-                self.named.setdefault(parts[0].split()[0], []).append((re.compile(pattern), name))
+                self.named.setdefault(parts[0].split()[0], []).append((parts, name))
         self.firsts = {text.split()[0] for text in self.known} | set(self.named)
-        self.longest = max(len(" ".join(parts)) + _NAME * (len(parts) - 1) for parts in whole.values())
+        self.longest = max(map(len, self.known), default=0)
         # A text without the longest word of any sentence holds none of them.
         self.signs = {max(" ".join(parts).split(), key=len) for parts in whole.values()}
 
@@ -133,7 +134,7 @@ class SentenceIndex:
         if not any(sign in lower for sign in self.signs):
             return []
         pieces = [(n, p.start(), p.end()) for p in _PIECE.finditer(text) if (n := _normal(p.group()))]
-        found, at = [], 0
+        found, at, paragraph = [], 0, (0, "", {})
         while at < len(pieces):
             best, joined, first = None, "", pieces[at][0].split(" ", 1)[0]
             if first in self.firsts:
@@ -143,15 +144,47 @@ class SentenceIndex:
                         break
                     if joined in self.known:
                         best = (self.known[joined], end)
-                    elif best is None:
-                        best = next(((name, end) for pattern, name in self.named.get(first, ())
-                                     if pattern.fullmatch(joined)), None)
+            if best is None and first in self.named:
+                if at >= paragraph[0]:
+                    paragraph = self._paragraph(text, pieces, at)
+                best = self._with_name(first, at, paragraph)
             if best:
                 found.append((best[0], pieces[at][1], pieces[best[1]][2]))
                 at = best[1]
             at += 1
         return found
 
+    @staticmethod
+    def _paragraph(text: str, pieces: list[tuple[str, int, int]], at: int) -> tuple[int, str, dict[int, int]]:
+        """From piece ``at`` to the next blank line: the piece after it, the
+        normal form, and the place in it where each piece ends."""
+        end = at + 1
+        while end < len(pieces) and not _BLANK_LINE.search(text, pieces[end - 1][2], pieces[end][1]):
+            end += 1
+        places = accumulate(len(piece) + 1 for piece, _, _ in pieces[at:end])
+        return end, " ".join(piece for piece, _, _ in pieces[at:end]), {place - 1: at + i for i, place in enumerate(places)}
+
+    def _with_name(self, first: str, at: int, paragraph: tuple[int, str, dict[int, int]]) -> tuple[str, int] | None:
+        """The sentence with a name that starts at piece ``at``, and the piece
+        that ends it.  A name may have any length within its paragraph."""
+        _, whole, ends = paragraph
+        start = next((place + 1 for place, piece in ends.items() if piece == at - 1), 0)
+        for parts, name in self.named[first]:
+            place = start + len(parts[0])
+            if not whole.startswith(parts[0] + " ", start):
+                continue
+            for part in parts[1:-1]:
+                found = whole.find(f" {part} ", place + 2)
+                place = found + 1 + len(part) if found >= 0 else len(whole)
+            # The sentence ends where a piece does.
+            end = place + 1
+            while (end := whole.find(f" {parts[-1]}" if parts[-1] else " ", end + 1)) >= 0 and parts[-1]:
+                if end + 1 + len(parts[-1]) in ends:
+                    return name, ends[end + 1 + len(parts[-1])]
+            if not parts[-1] and place + 1 < len(whole):
+                return name, min(piece for stop, piece in ends.items() if stop > place + 1)
+        return None
+
 
 def licences_in(text: str, index: SentenceIndex, rules: list[tuple[str, list[str]]]) -> list[tuple]:
     """(licence, sentence identifiers, start, end) of each rule that matches."""
@@ -164,7 +197,9 @@ def licences_in(text: str, index: SentenceIndex, rules: list[tuple[str, list[str
             found.append((licence, rule, sequence[at][1], sequence[at + len(rule) - 1][2]))
             at += len(rule) - 1
         at += 1
-    return found
+    # Rights that a licence after them grants aren't reserved.
+    last = max((n for n, match in enumerate(found) if match[0] != _RESERVED), default=-1)
+    return [match for n, match in enumerate(found) if match[0] != _RESERVED or n > last]
 
 
 def licence_matches(documents: DataFrame, sentences: dict[str, str] = SENTENCES,

@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..plans.lake import read_or_none
+from ..session import job_dir, new_run_id
 from .common import read, running_total, stored
 
 SLOTS = 4096
 SHARDS = 8
+TOLERANCE = 0.001
 
 
 def virtual_slot(key: str, slots: int = SLOTS) -> Column:
@@ -29,12 +32,13 @@ def first_map(spark: SparkSession, shards: int = SHARDS, slots: int = SLOTS) ->
                                      (slot % shards).alias("shard"))
 
 
-def rebalanced(slot_map: DataFrame, slot_bytes: DataFrame, shards: int = SHARDS) -> DataFrame:
+def rebalanced(slot_map: DataFrame, slot_bytes: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:
     """The next version of ``slot_map`` (version, virtual_slot, shard), with
     near-equal bytes in each of ``shards`` shards.
 
     ``slot_bytes`` (virtual_slot, bytes) may lack empty slots.  A shard keeps
-    its largest slots up to an equal share.  The slots beyond it, and those of
+    its largest slots up to an equal share and a ``tolerance`` more, so nothing
+    moves while the shards are near equal, and at least the largest.  The slots beyond it, and those of
     shards that no longer exist, go one by one, largest first, to the shard
     that then has least.  Both tables hold one row per slot, so a single task
     can hold them at any volume of data.
@@ -43,9 +47,10 @@ def rebalanced(slot_map: DataFrame, slot_bytes: DataFrame, shards: int = SHARDS)
              .withColumn("bytes", F.coalesce("bytes", F.lit(0)).cast("double")))
     largest_first = Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot")
     share = F.sum("bytes").over(Window.partitionBy()) / shards
+    earlier = F.coalesce(F.sum("bytes").over(largest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    # A slot larger than a share stays too, if the shard has no other.
     kept = ((F.col("shard") < shards)
-            & (F.sum("bytes").over(largest_first.rowsBetween(Window.unboundedPreceding, 0))
-               <= F.col("share")))
+            & ((earlier == 0) | (earlier + F.col("bytes") <= F.col("share") * (1 + tolerance))))
     marked = sized.withColumn("share", share).withColumn("kept", kept)
     all_slots = marked.agg(
         F.max("version").alias("version"),
@@ -97,8 +102,20 @@ def sharded(documents: DataFrame, slot_map: DataFrame | None = None, shards: int
 
 
 def byte_shards_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document with its shard and its place (``slot``) in that shard."""
-    placed, _ = sharded(read(spark, source_dir, "documents"))
+    """Every document with its shard and its place (``slot``) in that shard.
+
+    The map is kept in a folder for each source, and the next run goes on from
+    its last version.
+    """
+    maps, schema = job_dir(spark, "slot_maps", source_dir), "version int, virtual_slot int, shard int"
+    kept = read_or_none(spark, maps + "/*", schema)
+    placed, versions = sharded(read(spark, source_dir, "documents"), kept)
+    latest, before = (v.where(F.col("version") == F.lit(v.agg(F.max("version")).first()[0])).drop("version") if v is not None else None
+                      for v in (versions, kept))
+    if before is None or latest.exceptAll(before).count():
+        # One file, so that a version shows as a whole or not at all.
+        (versions.withColumn("_last", F.max("version").over(Window.partitionBy())).where("version = _last").drop("_last")
+         .coalesce(1).write.parquet(f"{maps}/{new_run_id()}"))
     numbered = running_total(placed.withColumn("_one", F.lit(1)), ["shard"],
                              ["doc_id", "text_crc32", "size"], "_one", "slot")
     return numbered.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",

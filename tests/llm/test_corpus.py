@@ -199,15 +199,19 @@ def test_batches_hold_their_budget(documents):
         assert sorted(r.place for r in batch) == list(range(len(batch)))
 
 
-def test_boundaries_pad_least():
-    rng = np.random.default_rng(4)
-    lengths, rows = np.array([1, 3, 4, 8, 9, 20, 22], dtype=float), rng.integers(1, 9, 7).astype(float)
+@pytest.mark.parametrize("buckets", [1, 2, 3, 4, 9])
+def test_boundaries_pad_least(buckets):
+    rng = np.random.default_rng(buckets)
+    for _ in range(40):
+        lengths = sorted(rng.choice(5000, 8, replace=False).tolist())
+        rows = rng.integers(1, 9, 8).tolist()
 
-    def padding(bounds):
-        return sum(n * (min(b for b in bounds if b >= x) - x) for x, n in zip(lengths, rows))
+        def padding(bounds):
+            return sum(n * (min(b for b in bounds if b >= x) - x) for x, n in zip(lengths, rows))
 
-    best = length_buckets.best_boundaries(lengths, rows, lengths * rows, 3)
-    assert padding(best) == min(padding([*c, 22]) for c in combinations(lengths[:-1], 2))
+        best = length_buckets.best_boundaries(lengths, rows, buckets)
+        assert len(best) == min(buckets, 8)
+        assert padding(best) == min(padding([*c, lengths[-1]]) for c in combinations(lengths[:-1], min(buckets, 8) - 1))
 
 
 def test_mix_meets_its_targets(documents):
@@ -246,6 +250,24 @@ def test_shards_are_even_and_edits_move_few_slots(spark):
     assert len(loads) == 5 and max(loads) - min(loads) < 0.02 * sum(loads)
 
 
+def test_even_shards_keep_their_slots(spark):
+    documents = spark.range(30_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 40).cast("int")).alias("text"))
+    _, versions = sharded = sharding.sharded(documents, shards=4)
+    _, later = sharding.sharded(documents, versions, shards=4)
+    _, grown = sharding.sharded(documents, later, shards=5)
+    maps = [{r.virtual_slot: r.shard for r in grown.where(f"version = {n}").collect()} for n in (2, 3, 4)]
+    assert maps[0] == maps[1] and len(maps[0]) == sharding.SLOTS
+    # Slots move to the new shard only.
+    assert {maps[2][s] for s in maps[2] if maps[2][s] != maps[1][s]} == {4}
+    assert sharded[0].count() == 30_000
+    # One document outweighs the rest: its slot stays where it is.
+    heavy = documents.withColumn("text", F.when(F.col("doc_id") == 7, F.repeat(F.lit("x"), 500_000)).otherwise(F.col("text")))
+    _, first = sharding.sharded(heavy, shards=4, slots=512)
+    _, second = sharding.sharded(heavy, first, shards=4, slots=512)
+    maps = [{r.virtual_slot: r.shard for r in second.where(f"version = {n}").collect()} for n in (2, 3)]
+    assert sum(maps[0][s] != maps[1][s] for s in maps[0]) == 0
+
+
 def test_licences_by_ordered_sentences(spark):
     mit = " ".join(licences.SENTENCES[s] for s in ("mit-grant", "mit-include", "mit-warranty"))
     wrapped = "Copyright 2020 A. Person\n\n" + re.sub(r"(.{50,60}) ", r"\1\n", mit)
@@ -273,6 +295,16 @@ def test_licences_with_names_whole_texts_and_reserved_rights():
     whole = "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nPreamble\n" + licences.SENTENCES["gpl-redistribute-3"]
     assert found(whole + "\n" + licences.SENTENCES["gpl-warranty"]) == ["GPL-3.0-only"]
     assert found("                 Apache License\n           Version 2.0, January 2004\n  http://www.apache.org/licenses/") == ["Apache-2.0"]
+    # Rights are reserved only where no licence grants them.
+    reserved = "Copyright (c) Example Corp. All rights reserved."
+    mit = "\n".join(licences.SENTENCES[s] for s in ("mit-title-2", "mit-grant", "mit-include", "mit-warranty"))
+    assert found(reserved + " Licensed under the MIT License.") == found(f"{reserved}\n\n{mit}") == ["MIT"]
+    assert found(mit.replace("MIT License", "MIT License\n" + reserved, 1)) == ["MIT"] and found(reserved) == ["All-Rights-Reserved"]
+    # A name may have any length, but not run into the next paragraph.
+    holders = "the Example Society of Long Names, " * 40
+    assert found(bsd.replace("Example, Inc.", holders)) == ["BSD-3-Clause"]
+    assert found(f"Copyright {holders}, all rights reserved") == ["All-Rights-Reserved"]
+    assert found(f"Copyright A. Person\n\n{mit}\n\nNo part of it, all rights reserved") == ["MIT"]
     assert found("Take it, it is yours.", {"gift": "Take it, it is yours."}, [("Gift", ["gift"])]) == ["Gift"]
 
 
