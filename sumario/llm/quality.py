@@ -2,28 +2,34 @@
 
 One classifier sees the text content only, the other only what is known about
 the page: source, language, sizes and layout.  Both start from labelled
-documents.  In each round, either one labels the unlabelled documents it is
-surest of for the other, so each learns what its own view can't show.  Their
-scores are calibrated on labels held out, then averaged.
+documents.  In each round, either one scores all unlabelled documents and labels
+those it is surest of for the other, so each learns what its own view can't
+show.  Their scores are calibrated on labels held out, then averaged.
+
+The features of all documents are stored once.  The driver only receives the
+labelled rows that the classifiers start from and each round's surest documents.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import few_at_once, read, with_row
+from .common import read, stored, with_row
 
-# Most rows that the classifiers are fitted on; all documents are scored.
+# Most labelled rows that the classifiers start from.
 LABELLED_ROWS = 4000
-POOL_ROWS = 4000
 ROUNDS = 4
+# Documents that each classifier labels for the other in a round, and how sure
+# it must be of them, as a logit.
 PER_ROUND = 200
+SURE_FROM = 2.0
 KEEP_FROM = 0.5
 
 _CONTENT = 256
@@ -95,66 +101,84 @@ class View:
         return self.logit(features) * self.calibration[0] + self.calibration[1]
 
 
-def co_train(content: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS,
-             per_round: int = PER_ROUND) -> tuple[View, View]:
-    """Fit both views. ``labels`` are 1 (good), 0 (bad) or NaN (none)."""
-    known = np.flatnonzero(~np.isnan(labels))
-    held, taught = known[::4], np.setdiff1d(known, known[::4])
-    features, views = (content, page), (View(content), View(page))
-    given = [labels.copy(), labels.copy()]
-    for own in given:
-        own[held] = np.nan
-    good = labels[taught].mean()
+def matrix(rows: pd.Series) -> np.ndarray:
+    """Features that came as bytes, which take the driver a fraction of lists."""
+    return np.frombuffer(b"".join(rows), dtype=np.float32).reshape(len(rows), -1)
+
+
+def co_train(content: np.ndarray, page: np.ndarray, labels: np.ndarray,
+             surest: Callable[[tuple[View, View], list[np.ndarray], tuple[int, int]], pd.DataFrame],
+             rounds: int = ROUNDS, per_round: int = PER_ROUND) -> tuple[View, View]:
+    """Fit both views on rows with ``labels`` 1 (good) or 0 (bad), and on what
+    they teach each other.
+
+    ``surest(views, known, counts)`` finds the next lessons among the unlabelled
+    documents: for each pupil (0 or 1), those that the other view is surest are
+    bad and good, at most ``counts`` of each, none of them ``known`` to the pupil.
+    """
+    held = np.arange(len(labels)) % 4 == 0
+    views = (View(content), View(page))
+    features, given = [content[~held], page[~held]], [labels[~held], labels[~held]]
+    known = [np.array([], dtype=np.int64)] * 2
+    # As many of each kind as the labels have, so the balance stays.
+    fine = round(per_round * labels[~held].mean())
     for round_no in range(rounds + 1):
-        for view, own, rows in zip(views, given, features):
-            has = ~np.isnan(own)
-            view.train(rows[has], own[has])
+        for view, rows, own in zip(views, features, given):
+            view.train(rows, own)
         if round_no == rounds:
             break
-        lessons = []
-        for view, rows, pupil in zip(views, features, given[::-1]):
-            free = np.setdiff1d(np.flatnonzero(np.isnan(pupil)), held)
-            order = free[np.argsort(view.logit(rows[free]))]
-            # As many of each kind as the labels have, so the balance stays.
-            bad, fine = round(per_round * (1 - good)), round(per_round * good)
-            logits = view.logit(rows)
-            low, high = order[:bad], order[max(len(order) - fine, 0):]
-            lessons.append((pupil, low[logits[low] < -2], high[logits[high] > 2]))
-        for pupil, low, high in lessons:
-            pupil[low], pupil[high] = 0, 1
-    for view, rows in zip(views, features):
+        lessons = surest(views, known, (per_round - fine, fine))
+        for pupil, rows in lessons.groupby("pupil"):
+            features[pupil] = np.concatenate([features[pupil], matrix(rows["features"])])
+            given[pupil] = np.concatenate([given[pupil], rows["label"]])
+            known[pupil] = np.concatenate([known[pupil], rows["doc_id"]])
+    for view, rows in zip(views, (content, page)):
         view.calibrate(rows[held], labels[held])
     return views
 
 
-def _matrix(rows: pd.Series) -> np.ndarray:
-    """Features that came as bytes, which take the driver a fraction of lists."""
-    return np.frombuffer(b"".join(rows), dtype=np.float32).reshape(len(rows), -1)
-
-
-def _training_rows(documents: DataFrame, labels: DataFrame, seed: int) -> pd.DataFrame:
-    """Features of a bounded, seeded choice of labelled and other documents."""
-    drawn = F.xxhash64(F.lit(seed), "doc_id")
-    ids = documents.where(F.col("doc_id").isNotNull()).select("doc_id")
-    marked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
-    chosen = (ids.join(marked, "doc_id").distinct().orderBy(drawn, "doc_id").limit(LABELLED_ROWS)
-              .unionByName(ids.join(marked, "doc_id", "left_anti").distinct().orderBy(drawn, "doc_id").limit(POOL_ROWS)
-                           .withColumn("quality", F.lit(None).cast("double"))))
+def _features(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Store the features of every document that has an id and a text, each id
+    once, with its quality where it is labelled."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "quality": batch["quality"],
+                "doc_id": batch["doc_id"],
                 "content": [content_features(t).tobytes() for t in batch["text"]],
                 "page": [page_features(*row).tobytes() for row in zip(batch["text"], batch["lang"], batch["source"])]})
 
-    # At most LABELLED_ROWS + POOL_ROWS ids.
-    return (documents.join(F.broadcast(chosen), "doc_id").where("text is not null")
-            .select("doc_id", "quality", "text", "lang", "source")
-            .mapInPandas(scan, "doc_id bigint, quality double, content binary, page binary")
-            .toPandas().drop_duplicates("doc_id").sort_values("doc_id")
-            # In no order, so that any part of the rows is like the rest.
-            .sample(frac=1, random_state=seed))
+    marked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
+    both = (documents.where("doc_id is not null and text is not null").select("doc_id", "text", "lang", "source")
+            .mapInPandas(scan, "doc_id bigint, content binary, page binary")
+            # Of rows that share an id, always the same one.
+            .groupBy("doc_id").agg(F.min(F.struct("content", "page")).alias("_row")).select("doc_id", "_row.*"))
+    return stored(both.join(marked, "doc_id", "left"), "features")
+
+
+def _surest(unlabelled: DataFrame, views: tuple[View, View], known: list[np.ndarray],
+            counts: tuple[int, int]) -> pd.DataFrame:
+    """The next lessons of ``co_train``, found among all ``unlabelled`` rows.
+    Each task hands on no more of a batch than could be chosen."""
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy()
+            logits = [view.logit(matrix(batch[name])) for view, name in zip(views, ("content", "page"))]
+            for pupil, name in enumerate(("content", "page")):
+                free = ~np.isin(ids, known[pupil])
+                for label, sure in enumerate((-logits[1 - pupil], logits[1 - pupil])):
+                    rows = np.flatnonzero(free & (sure > SURE_FROM))
+                    rows = rows[np.lexsort((ids[rows], -sure[rows]))][:counts[label]]
+                    yield pd.DataFrame({"pupil": pupil, "label": float(label), "sure": sure[rows], "doc_id": ids[rows],
+                                        "features": batch[name].to_numpy()[rows]})
+
+    best = Window.partitionBy("pupil", "label").orderBy(F.desc("sure"), "doc_id")
+    return (unlabelled.select("doc_id", "content", "page")
+            .mapInPandas(scan, "pupil int, label double, sure double, doc_id bigint, features binary")
+            .withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= max(counts))
+            .where(F.col("_place") <= F.when(F.col("label") == 0, counts[0]).otherwise(counts[1]))
+            .drop("_place").toPandas().sort_values(["pupil", "label", "doc_id"]))
 
 
 def scored(documents: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, seed: int = 3) -> DataFrame:
@@ -168,13 +192,17 @@ def scored(documents: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM
     everything is kept.  Repeated rows score alike.  An extra column named like
     an added one is replaced.
     """
-    documents = few_at_once(documents).drop("content_score", "page_score", "score", "keep")
-    rows = _training_rows(documents, labels, seed)
-    known = rows["quality"].dropna()
+    documents = documents.drop("content_score", "page_score", "score", "keep")
+    features = _features(documents, labels)
+    # In the order of a seeded hash, so that any part of the rows is like the rest.
+    rows = (features.where("quality is not null").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+            .limit(LABELLED_ROWS).toPandas())
+    known = rows["quality"]
     if known.iloc[::4].nunique() < 2 or known.drop(known.index[::4]).nunique() < 2:
         empty = F.lit(None).cast("double")
         return documents.withColumns({"content_score": empty, "page_score": empty, "score": empty, "keep": F.lit(True)})
-    content, page = co_train(_matrix(rows.pop("content")), _matrix(rows.pop("page")), rows["quality"].to_numpy())
+    content, page = co_train(matrix(rows.pop("content")), matrix(rows.pop("page")), known.to_numpy(),
+                             partial(_surest, features.where("quality is null")))
 
     def score(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.DataFrame:
         logits = np.array([(content.score(content_features(text)), page.score(page_features(text, lang, source)))

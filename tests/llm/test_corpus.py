@@ -327,6 +327,27 @@ def test_quality_on_held_out_documents(spark, documents):
             .where("text = ''").collect()} == {False}
 
 
+def test_lessons_come_from_all_unlabelled_documents(spark):
+    """The lessons of a round are what ranking every document gives."""
+    rng = np.random.default_rng(8)
+    content, page = rng.standard_normal((2, 900, 3)).astype(np.float32) * 3
+    content[1], page[1] = content[0], page[0]
+    rows = [(i, content[i].tobytes(), page[i].tobytes()) for i in range(900)]
+    views = quality.View(content), quality.View(page)
+    for view in views:
+        view.weights = np.array([1.0, -2.0, 0.5, 0.1])
+    known = [np.array([4, 7]), np.arange(100)]
+    got = quality._surest(spark.createDataFrame(rows, "doc_id bigint, content binary, page binary").repartition(7),
+                          views, known, (5, 20))
+    want = set()
+    for pupil, teacher in enumerate((views[1].logit(page), views[0].logit(content))):
+        for label, count, sign in ((0, 5, -1), (1, 20, 1)):
+            free = [(-sign * teacher[i], i) for i in range(900) if i not in known[pupil] and sign * teacher[i] > 2]
+            want |= {(pupil, label, i) for _, i in sorted(free)[:count]}
+    assert set(zip(got["pupil"], got["label"], got["doc_id"])) == want and len(got) == len(want) == 50
+    assert all(np.array_equal(quality.matrix([r.features])[0], (content, page)[r.pupil][r.doc_id]) for r in got.itertuples())
+
+
 def test_empty_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (ngram_join.one_of_each_class(none), passages.repeated_passages(none), length_buckets.packed(none),
