@@ -1,5 +1,5 @@
-"""How cases move: their backlog per year, the time to a ruling, and transfers
-between units.
+"""How cases move: their backlog per year, the time to a ruling, transfers
+between units, and the periods of each status.
 
 A case is a (db, causid) of the history.  Only rows with a valid filing day
 count.  Each report groups the history by case once; what follows works on one
@@ -106,3 +106,23 @@ def unit_transfers(hist: DataFrame, juzg: DataFrame) -> DataFrame:
     return (per_case.groupBy("db", "from_unit", "to_unit")
             .agg(F.sum("n").alias("transfers"), F.count("*").alias("cases"),
                  (F.sum("days") / F.sum("n")).alias("mean_days")))
+
+
+def status_periods(hist: DataFrame, esta: DataFrame) -> DataFrame:
+    """One row per case and unbroken run of days with the same status:
+    ``valid_from`` and ``valid_to`` are its first and last day, the latter NULL
+    for the status that the case still has.
+
+    A day's last row, by row id, gives the status from that day on; rows without
+    a status label don't count.  Only those last rows are sorted, at most one
+    for each day of the calendar, however many rows a case has.
+    """
+    labels = esta.where("dscr is not null").select("db", "estaid", F.col("dscr").alias("estado"))
+    days = (hist.where(is_text_date("febo")).select("db", "causid", "histid", "estaid", text_to_date("febo").alias("valid_from"))
+            .join(labels, ["db", "estaid"])
+            .groupBy("db", "causid", "valid_from").agg(F.max_by("estado", "histid").alias("estado")))
+    by_day = Window.partitionBy("db", "causid").orderBy("valid_from")
+    runs = (days.withColumn("_before", F.lag("estado").over(by_day))
+            .where("_before is null or _before != estado"))
+    return runs.select("db", "causid", "estado", "valid_from",
+                       F.date_sub(F.lead("valid_from").over(by_day), 1).alias("valid_to"))

@@ -5,6 +5,9 @@
   stored sketches can be unioned later into fleet-wide figures.  At
   ``lg_k = 16`` the relative standard error is about 0.4%, and small groups are
   kept as exact coupon lists, so counts up to a few hundred come out exact.
+* Cases that two units share come from theta sketches, which can be intersected
+  as well as merged.  At ``lg_k = 14`` the standard error of both is below 0.8%
+  of the cases in either unit.
 * Lag quantiles come from the counts per database and lag, a table so small that
   they are exact.
 * Frequent cases are counted exactly per (db, causid) with map-side partial
@@ -21,6 +24,7 @@ from ..sources.tables import bounded_broadcast
 from .activity import filing_lag_stats
 
 HLL_LG_K = 16
+THETA_LG_K = 14
 
 
 def distinct_cases_approx(hist: DataFrame, juzg: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -69,3 +73,21 @@ def fleet_cases_by_unit_approx(hist: DataFrame, juzg: DataFrame, lg_k: int = HLL
                  F.sum("rows").cast("long").alias("rows"),
                  F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")
                  .alias("cases_approx")))
+
+
+def unit_summaries(hist: DataFrame, juzg: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
+    """(db, unit, cases): a sketch of the cases of every unit label that has
+    history, at most ``2 ** lg_k`` hashes of eight bytes, however many cases."""
+    units = juzg.where("dscr is not null").select("db", "juzgid", F.col("dscr").alias("unit"))
+    return (hist.select("db", "juzgid", "causid").join(units, ["db", "juzgid"])
+            .groupBy("db", "unit").agg(F.theta_sketch_agg("causid", lg_k).alias("cases")))
+
+
+def shared_cases(summaries: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
+    """For each two units of a database, about how many cases both handled and
+    how many at least one did, from their ``unit_summaries`` alone."""
+    a, b = (summaries.select("db", F.col("unit").alias(f"unit_{side}"), F.col("cases").alias(f"_{side}")) for side in "ab")
+    return a.join(b, "db").where("unit_a < unit_b").select(
+        "db", "unit_a", "unit_b",
+        F.theta_sketch_estimate(F.theta_intersection("_a", "_b")).cast("double").alias("shared_approx"),
+        F.theta_sketch_estimate(F.theta_union("_a", "_b", lg_k)).cast("double").alias("either_approx"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import disclosure
 from ..operators import filings as op
+from ..session import run_dir
 from ..sources.tables import Fleet
 from . import defaults
 
@@ -95,3 +97,12 @@ def filings_forecast_job(spark: SparkSession, source_dir: str, as_of=defaults.AS
 def filings_forecast_backtest_job(spark: SparkSession, source_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     f = Fleet(spark, source_dir)
     return op.filings_forecast_backtest(f.hist, f.small("ties"), f.small("juzg"), f.small("db_catalog"), as_of)
+
+
+def public_filings_release_job(spark: SparkSession, source_dir: str,
+                               min_count: int = disclosure.MIN_COUNT) -> DataFrame:
+    """Write the release to a folder of its own, which holds no hidden count."""
+    released = disclosure.released(fleet_filings_by_period_job(spark, source_dir), min_count)
+    path = run_dir(spark, "public_filings_release", source_dir)
+    released.write.parquet(path)
+    return spark.read.schema(released.schema).parquet(path)
