@@ -165,20 +165,22 @@ def _surest(unlabelled: DataFrame, views: tuple[View, View], known: list[np.ndar
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             logits = [view.logit(matrix(batch[name])) for view, name in zip(views, ("content", "page"))]
-            for pupil, name in enumerate(("content", "page")):
+            for pupil in (0, 1):
                 free = ~np.isin(ids, known[pupil])
                 for label, sure in enumerate((-logits[1 - pupil], logits[1 - pupil])):
                     rows = np.flatnonzero(free & (sure > SURE_FROM))
                     rows = rows[np.lexsort((ids[rows], -sure[rows]))][:counts[label]]
-                    yield pd.DataFrame({"pupil": pupil, "label": float(label), "sure": sure[rows], "doc_id": ids[rows],
-                                        "features": batch[name].to_numpy()[rows]})
+                    yield pd.DataFrame({"pupil": pupil, "label": float(label), "sure": sure[rows], "doc_id": ids[rows]})
 
     best = Window.partitionBy("pupil", "label").orderBy(F.desc("sure"), "doc_id")
-    return (unlabelled.select("doc_id", "content", "page")
-            .mapInPandas(scan, "pupil int, label double, sure double, doc_id bigint, features binary")
-            .withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= max(counts))
-            .where(F.col("_place") <= F.when(F.col("label") == 0, counts[0]).otherwise(counts[1]))
-            .drop("_place").toPandas().sort_values(["pupil", "label", "doc_id"]))
+    chosen = (unlabelled.select("doc_id", "content", "page")
+              .mapInPandas(scan, "pupil int, label double, sure double, doc_id bigint")
+              .withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= max(counts))
+              .where(F.col("_place") <= F.when(F.col("label") == 0, counts[0]).otherwise(counts[1])))
+    # At most twice the sum of ``counts``.
+    return (unlabelled.join(F.broadcast(chosen), "doc_id")
+            .select("pupil", "label", "doc_id", F.when(F.col("pupil") == 0, F.col("content")).otherwise(F.col("page")).alias("features"))
+            .toPandas().sort_values(["pupil", "label", "doc_id"]))
 
 
 def scored(documents: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, seed: int = 3) -> DataFrame:
@@ -194,9 +196,10 @@ def scored(documents: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM
     """
     documents = documents.drop("content_score", "page_score", "score", "keep")
     features = _features(documents, labels)
-    # In the order of a seeded hash, so that any part of the rows is like the rest.
-    rows = (features.where("quality is not null").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-            .limit(LABELLED_ROWS).toPandas())
+    drawn = F.xxhash64(F.lit(seed), "doc_id").alias("_drawn")
+    chosen = features.where("quality is not null").select("doc_id", drawn).orderBy("_drawn", "doc_id").limit(LABELLED_ROWS)
+    # In the order of a hash, so that any part of the rows is like the rest.
+    rows = features.join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["_drawn", "doc_id"])
     known = rows["quality"]
     if known.iloc[::4].nunique() < 2 or known.drop(known.index[::4]).nunique() < 2:
         empty = F.lit(None).cast("double")
