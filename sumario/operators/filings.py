@@ -166,30 +166,49 @@ def filings_cube(hist, ties, juzg, esta, catalog) -> DataFrame:
     period (``time``), with or without the status (``by_status``).
 
     Columns that a level doesn't group by are NULL; a missing status is a group
-    of its own where ``by_status`` is true.  The history is read once.  Each
-    case is first made one row per group it belongs to, so counting the cases
-    of a group needs no set of them, however many there are.
+    of its own where ``by_status`` is true.  The history is read once.  In every
+    group that a case belongs to, one of its rows is marked as its first.  Marks
+    add up, so the cases of all levels come from one table of counts, and no row
+    of a case is copied for each level.
     """
     places = {"db": [], "unit": ["unidad"]}
     times = {"all": [], "year": ["anio"], "period": ["anio", "cuatrimestre"]}
     labels = ["unidad", "anio", "cuatrimestre", "estado"]
-
-    def level(place: str, time: str, by_status: bool):
-        used = places[place] + times[time] + ["estado"] * by_status
-        return F.struct(F.lit(place).alias("place"), F.lit(time).alias("time"), F.lit(by_status).alias("by_status"),
-                        *[(F.col(c) if c in used else F.lit(None).cast("string")).alias(c) for c in labels])
+    levels = {(p, t, s): places[p] + times[t] + ["estado"] * s for p in places for t in times for s in (False, True)}
+    # The columns of each level begin one of these orders, so four sorts do for all.
+    orders = [labels, ["anio", "cuatrimestre", "estado", "unidad"], ["estado", "anio", "unidad", "cuatrimestre"],
+              ["unidad", "estado", "anio", "cuatrimestre"]]
 
     rows = (_periods(fleet_filings(hist, ties, juzg, catalog))
             .join(esta.select("db", "estaid", F.col("dscr").alias("estado")), ["db", "estaid"], "left")
-            .groupBy("db", "causid", *labels).agg(F.count(F.lit(1)).alias("n")))
+            .groupBy("db", "causid", *labels).agg(F.count(F.lit(1)).alias("n"))
+            .repartition("db", "causid"))
+    marks = {}
+    for order in orders:
+        last = F.lag(F.struct(*order)).over(Window.partitionBy("db", "causid").orderBy(*order))
+        rows = rows.withColumn("_last", last)
+        first, firsts = F.col("_last").isNull(), {}
+        for k in range(len(order) + 1):
+            if k:
+                first = first | ~F.col(order[k - 1]).eqNullSafe(F.col("_last")[order[k - 1]])
+            level = next((x for x, used in levels.items() if set(used) == set(order[:k])), None)
+            if level and level not in marks:
+                marks[level] = "_first_" + "_".join(map(str, level))
+                firsts[marks[level]] = first.cast("int")
+        rows = rows.withColumns(firsts)
+    counts = rows.groupBy("db", *labels).agg(F.sum("n").alias("total"), *[F.sum(m).alias(m) for m in marks.values()])
+
+    def at(place: str, time: str, by_status: bool):
+        level = (place, time, by_status)
+        return F.struct(F.lit(place).alias("place"), F.lit(time).alias("time"), F.lit(by_status).alias("by_status"),
+                        *[(F.col(c) if c in levels[level] else F.lit(None).cast("string")).alias(c) for c in labels],
+                        F.col(marks[level]).alias("cases"))
+
     keys = ["place", "time", "by_status", "db", *labels]
-    levels = F.array(*[level(p, t, s) for p in places for t in times for s in (False, True)])
-    cases = (rows.select("db", "causid", "n", F.explode(levels).alias("level")).select("db", "causid", "n", "level.*")
-             .groupBy("causid", *keys).agg(F.sum("n").alias("n")))
-    counts = cases.groupBy(*keys).agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("cases"))
     # No case is in two databases, so those of the fleet add up.
     either = F.when(F.col("place") == "db", F.array(F.lit("db"), F.lit("fleet"))).otherwise(F.array("place"))
-    return (counts.withColumn("place", F.explode(either))
+    return (counts.select("db", "total", F.explode(F.array(*[at(*x) for x in levels])).alias("level"))
+            .select("db", "total", "level.*").withColumn("place", F.explode(either))
             .withColumn("db", F.when(F.col("place") != "fleet", F.col("db")))
             .groupBy(*keys).agg(F.sum("total").alias("total"), F.sum("cases").alias("cases")))
 

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from sumario.operators import cases, disclosure, sequences, sketches
+from sumario.operators import cases, disclosure, filings, sequences, sketches
 from sumario.sources.tables import SCHEMAS, Fleet
 
 
@@ -102,3 +102,32 @@ def test_no_hidden_count_can_be_found(spark, totals, shown, everything):
     got = {r.unidad: r.total for r in disclosure.released(spark.createDataFrame(
         rows, "db string, unidad string, anio string, cuatrimestre string, tipo_escrito string, total bigint")).collect()}
     assert got == {unit: shown.get(unit) for unit in totals} | {None: everything}
+
+
+def test_cube_counts_the_cases_of_every_level_without_copying_their_rows(spark, capsys):
+    rng = random.Random(7)
+    dbs, units, states = ("saex", "saey"), {1: "Juzgado 1", 2: "Juzgado 2", 3: "Juzgado 1"}, {1: "firme", 2: "en letra", 3: None}
+    rows = [(rng.choice(dbs), i, rng.choice([1, 1, *range(2, 30)]), rng.choice([1, 2, 3]), 1, rng.choice([1, 2, 3, 9, None]),
+             rng.choice(["20230110", "20230615", "20240110", "20241201"]), None, None, None) for i in range(300)]
+    total, known = Counter(), defaultdict(set)
+    for db, _, case, unit, _, state, day, *_ in rows:
+        period = {"01": "1", "06": "2", "12": "3"}[day[4:6]]
+        for place, time, by_status in itertools.product(("fleet", "db", "unit"), ("all", "year", "period"), (False, True)):
+            key = (place, time, by_status, db if place != "fleet" else None, units[unit] if place == "unit" else None,
+                   day[:4] if time != "all" else None, period if time == "period" else None, states.get(state) if by_status else None)
+            total[key] += 1
+            known[key].add((db, case))
+
+    def lookup(name, labels):
+        return spark.createDataFrame([(db, i, label) for db in dbs for i, label in labels.items()], SCHEMAS[name])
+
+    cube = filings.filings_cube(
+        spark.createDataFrame(rows, SCHEMAS["hist"]).repartition(3), lookup("ties", {1: "Escritos Ingresados"}), lookup("juzg", units),
+        lookup("esta", states), spark.createDataFrame([(db, False) for db in dbs], SCHEMAS["db_catalog"]))
+    capsys.readouterr()
+    cube.explain()
+    # What stands above a step gets its rows: those copied for each level are counts, not cases.
+    plan = capsys.readouterr().out
+    assert "Generate" in plan and "causid" not in plan[:plan.rindex("Generate")]
+    got = [tuple(r) for r in cube.collect()]
+    assert len(got) == len(total) and {r[:8]: r[8:] for r in got} == {k: (n, len(known[k])) for k, n in total.items()}
