@@ -4,12 +4,17 @@ hash tree over ranges of keys.
 A delivery is stored in ranges of neighbouring ids, with a digest of each range
 beside the rows.  Two deliveries are compared from the top: databases with the
 same digests are left out, then ranges, and only the rows of ranges that differ
-are read and joined.  The changes bring copies of the earlier delivery up to
+are read and compared.  The changes bring copies of the earlier delivery up to
 the later one.
 
 A stored delivery is a table of loads.  An update writes the ranges it touches
 to a new load and then logs them; readers take each range from its last logged
 load.  So an update that stops half-way is never seen, and can run again.
+
+Every step deals whole ranges to tasks, which a range's bounded number of ids
+allows.  A task then has all rows of an id and all that goes into a folder, so
+rows move between tasks once to be compared or merged, and not again to be
+written.
 """
 
 from __future__ import annotations
@@ -20,7 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.common import rebalanced_for_write
 from ..sources.tables import SCHEMAS, bounded_broadcast
 from .lake import MAX_RECORDS_PER_FILE, read_or_none
 from .refresh import contents
@@ -48,13 +52,17 @@ def stored_ranges(spark: SparkSession, path: str) -> DataFrame:
             .where("_place = 1").drop("_place"))
 
 
-def _add_load(spark: SparkSession, path: str, rows: DataFrame, range_ids: int, touched: DataFrame | None = None) -> None:
-    """Store ``rows`` as a new load; ``touched`` ranges without rows are empty from now on."""
+def _by_range(rows: DataFrame, range_ids: int = RANGE_IDS) -> DataFrame:
+    """``rows`` with their ``key_range``, the rows of a range in one task."""
+    return rows.withColumn("key_range", F.floor(F.col("histid") / range_ids)).repartition(*RANGE)
+
+
+def _add_load(spark: SparkSession, path: str, ranged: DataFrame, touched: DataFrame | None = None) -> None:
+    """Store rows, dealt by range, as a new load; ``touched`` ranges without rows are empty from now on."""
     last = stored_ranges(spark, path).agg(F.max("load")).first()[0]
     # Numbered, so that names sort by age; a stopped run may have used the number.
     load = f"{int(last.split('-')[0]) + 1 if last else 1:08d}-{uuid.uuid4().hex[:8]}"
-    ranged = rows.withColumn("key_range", F.floor(F.col("histid") / range_ids))
-    (rebalanced_for_write(ranged, *RANGE).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    (ranged.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("compression", "zstd")
      .partitionBy(*RANGE).parquet(f"{path}/rows/load={load}"))
     held = _rows(spark, path)
     entries = spark.createDataFrame([], LOG_SCHEMA).drop("load") if held is None else contents(
@@ -71,7 +79,7 @@ def _rows(spark: SparkSession, path: str) -> DataFrame | None:
 
 def store_delivery(hist: DataFrame, path: str, range_ids: int = RANGE_IDS) -> None:
     """Store ``hist`` at ``path``, each (db, histid) once."""
-    _add_load(hist.sparkSession, path, hist.dropDuplicates(KEYS), range_ids)
+    _add_load(hist.sparkSession, path, _by_range(hist, range_ids).dropDuplicates([*RANGE, "histid"]))
 
 
 def read_delivery(spark: SparkSession, path: str, ranges: DataFrame | None = None) -> DataFrame:
@@ -103,6 +111,11 @@ def differing_ranges(spark: SparkSession, before: str, after: str) -> DataFrame:
     return both(RANGE, [t.join(changed, "db", "left_semi") for t in leaves])
 
 
+def _by_id(ranged: DataFrame, *columns: str) -> DataFrame:
+    """One row for each id of rows dealt by range, with the value that each of ``columns`` has."""
+    return ranged.groupBy(*RANGE, "histid").agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
+
+
 def delivery_diff(spark: SparkSession, before: str, after: str) -> DataFrame:
     """The rows that differ between two stored deliveries, as (db, histid,
     change, changed_columns, row).
@@ -114,11 +127,12 @@ def delivery_diff(spark: SparkSession, before: str, after: str) -> DataFrame:
     ranges = differing_ranges(spark, before, after).checkpoint()
     old, new = (read_delivery(spark, path, ranges).select(*KEYS, F.struct(*_VALUES).alias(name))
                 for path, name in ((before, "_old"), (after, "row")))
+    both = _by_id(_by_range(old.unionByName(new, allowMissingColumns=True)), "_old", "row")
 
     def differs(column: str) -> Column:
         return F.when(~F.col(f"_old.{column}").eqNullSafe(F.col(f"row.{column}")), F.lit(column))
 
-    both = old.join(new, KEYS, "full").withColumn("_differing", F.array_compact(F.array(*map(differs, sorted(_VALUES)))))
+    both = both.withColumn("_differing", F.array_compact(F.array(*map(differs, sorted(_VALUES)))))
     change = (F.when(F.col("_old").isNull(), "inserted").when(F.col("row").isNull(), "deleted")
                .when(F.size("_differing") > 0, "changed"))
     return (both.withColumn("change", change).where("change is not null")
@@ -133,6 +147,9 @@ def apply_changes(changes: DataFrame, path: str, range_ids: int = RANGE_IDS) ->
     Applying the same changes again leaves the same rows."""
     spark = changes.sparkSession
     touched = changes.select("db", F.floor(F.col("histid") / range_ids).alias("key_range")).distinct().checkpoint()
-    kept = read_delivery(spark, path, touched).join(changes.select(*KEYS), KEYS, "left_anti")
-    news = changes.where("change <> 'deleted'").select(*KEYS, "row.*").select(*SCHEMAS["hist"].fieldNames())
-    _add_load(spark, path, kept.unionByName(news), range_ids, touched)
+    held = read_delivery(spark, path, touched).select(*KEYS, F.struct(*_VALUES).alias("_old"))
+    merged = _by_id(_by_range(held.unionByName(changes.select(*KEYS, "change", "row"), allowMissingColumns=True), range_ids),
+                    "_old", "change", "row")
+    rows = (merged.where("change is null or change <> 'deleted'")
+            .select(*RANGE, "histid", F.coalesce("row", "_old").alias("row")).select(*RANGE, "histid", "row.*"))
+    _add_load(spark, path, rows, touched)

@@ -6,6 +6,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sumario.plans import deltas
@@ -71,3 +72,23 @@ def test_ranges_without_changes_are_not_read(spark, data_dir, scratch_dir):
             file.write(b"spoilt for the test")
         os.remove(os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc"))
     assert _found(deltas.delivery_diff(spark, one, other)) == {("saeciv", chosen): ("changed", ["obse"])}
+
+
+def test_rows_move_between_tasks_once_to_be_stored_and_once_to_be_updated(spark, data_dir, scratch_dir, monkeypatch, capsys):
+    hist, moves, parquet = Fleet(spark, os.path.join(data_dir, "sf0.001")).hist, [], DataFrameWriter.parquet
+
+    def counted(writer, path, *args, **kwargs):
+        if "/rows/" in path:
+            capsys.readouterr()
+            writer._df.explain()
+            moves.append(capsys.readouterr().out.count("Exchange"))
+        return parquet(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    one, other = scratch_dir + "/one", scratch_dir + "/other"
+    deltas.store_delivery(hist.where("histid % 5 <> 0"), one)
+    deltas.store_delivery(hist.where("histid % 7 <> 0"), other)
+    deltas.delivery_diff(spark, one, other).write.parquet(scratch_dir + "/changes")
+    deltas.apply_changes(spark.read.parquet(scratch_dir + "/changes"), one)
+    assert moves == [1, 1, 1]
+    assert deltas.delivery_diff(spark, one, other).count() == 0
